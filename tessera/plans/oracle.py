@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating exactly what some queries return."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    from tessera.plans import reference_sql
+
+    return dict(reference_sql.REFERENCE_SQL)
