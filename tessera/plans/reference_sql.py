@@ -463,3 +463,102 @@ REFERENCE_SQL["trip_residuals_by_hour"] = f"""
 SELECT model_id, hour::int AS hour, count(*) AS n, avg(residual) AS mean_residual,
        sqrt(avg(residual * residual)) AS rmse
 FROM scored GROUP BY 1, 2"""
+
+# ---------------------------------------------------------------- uploads
+
+_REQUIRED = ["id", "vendor_id", "pickup_datetime", "passenger_count", "pickup_longitude", "pickup_latitude",
+             "dropoff_longitude", "dropoff_latitude", "store_and_fwd_flag"]
+_NUMS = ["vendor_id", "passenger_count", "pickup_longitude", "pickup_latitude", "dropoff_longitude",
+         "dropoff_latitude"]
+
+
+def _fields(x: str) -> str:
+    return (
+        f"list_transform(regexp_extract_all({x}, '(?:^|,)(\"(?:[^\"]|\"\")*(?:\"|$)|[^,]*)', 1), "
+        "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(CASE WHEN length(f) >= 2 AND ends_with(f, '\"') "
+        "THEN substr(f, 2, length(f) - 2) ELSE substr(f, 2) END, '\"\"', '\"') ELSE f END)"
+    )
+
+
+def _num(t: str) -> str:
+    s = _strip(t)
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?((\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?|(?i:nan|inf|infinity))') "
+            f"THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+_HEADERS = f"""h AS (SELECT upload_id, line AS header_line,
+              list_transform({_fields('line')}, lambda f: lower({_strip('f')})) AS names
+       FROM trip_upload_lines WHERE line_no = 1),
+hp AS (SELECT upload_id, header_line,
+              {', '.join(f"CASE WHEN coalesce(list_position(names, '{c}'), 0) > 0 THEN (list_position(names, '{c}') - 1)::int END AS pos_{c}" for c in _REQUIRED)}
+       FROM h),
+hd AS (SELECT *, {' AND '.join(f'pos_{c} IS NOT NULL' for c in _REQUIRED)} AS upload_ok FROM hp)"""
+
+_CLASSIFIED = f"""{_HEADERS},
+j AS (SELECT l.upload_id, l.line_no, l.received_at, l.line, hd.* EXCLUDE (upload_id), {_fields('l.line')} AS f
+      FROM trip_upload_lines l LEFT JOIN hd ON hd.upload_id = l.upload_id),
+v AS (SELECT *, len(f) AS n, {', '.join(f'f[pos_{c} + 1] AS t_{c}' for c in _REQUIRED)} FROM j),
+ty AS (SELECT *, {_parse(_strip('t_pickup_datetime'))} AS ts,
+              {', '.join(f'{_num(f"t_{c}")} AS x_{c}' for c in _NUMS)} FROM v),
+cl AS (SELECT *, CASE
+          WHEN line_no = 1 OR line IS NOT DISTINCT FROM header_line THEN 'header'
+          WHEN {_strip('line')} = '' THEN 'blank'
+          WHEN NOT coalesce(upload_ok, false) THEN 'missing_column'
+          WHEN {' OR '.join(f'pos_{c} >= n' for c in _REQUIRED)} THEN 'short_row'
+          WHEN ts IS NULL THEN 'bad_time'
+          WHEN {' OR '.join(f'x_{c} IS NULL' for c in _NUMS)}
+               OR {' OR '.join(f'NOT isfinite(x_{c})' for c in _NUMS[2:])} THEN 'bad_number'
+          ELSE 'accepted' END AS outcome
+       FROM ty),
+acc AS (SELECT upload_id, line_no, received_at, t_id AS id, x_vendor_id AS vendor_id, ts AS pickup_datetime,
+               x_passenger_count AS passenger_count, x_pickup_longitude AS pickup_longitude,
+               x_pickup_latitude AS pickup_latitude, x_dropoff_longitude AS dropoff_longitude,
+               x_dropoff_latitude AS dropoff_latitude, {_strip('t_store_and_fwd_flag')} AS store_and_fwd_flag
+        FROM cl WHERE outcome = 'accepted')"""
+
+REFERENCE_SQL["resolve_upload_columns"] = f"""
+WITH {_HEADERS}
+SELECT upload_id, column_name, position, upload_ok FROM (
+  {' UNION ALL '.join(f"SELECT upload_id, '{c}' AS column_name, pos_{c} AS position, upload_ok FROM hd" for c in _REQUIRED)})"""
+
+REFERENCE_SQL["drop_upload_header_lines"] = """
+WITH h AS (SELECT upload_id, line AS header_line FROM trip_upload_lines WHERE line_no = 1)
+SELECT l.upload_id, l.line_no, l.line FROM trip_upload_lines l LEFT JOIN h USING (upload_id)
+WHERE l.line_no <> 1 AND l.line IS DISTINCT FROM h.header_line"""
+
+REFERENCE_SQL["parse_upload_positional"] = f"""
+WITH h AS (SELECT upload_id, line AS header_line FROM trip_upload_lines WHERE line_no = 1),
+k AS (SELECT l.upload_id, l.line_no, l.line FROM trip_upload_lines l LEFT JOIN h USING (upload_id)
+      WHERE l.line_no <> 1 AND l.line IS DISTINCT FROM h.header_line AND {_strip('l.line')} <> '')
+SELECT upload_id, line_no, len({_fields('line')})::int AS n_fields, {_fields('line')} AS fields FROM k"""
+
+REFERENCE_SQL["ingest_trip_uploads"] = f"""
+WITH {_CLASSIFIED}
+SELECT * FROM acc"""
+
+REFERENCE_SQL["upload_reject_report"] = f"""
+WITH {_CLASSIFIED}
+SELECT upload_id, outcome, count(*) AS lines FROM cl GROUP BY 1, 2"""
+
+_LATEST = f"""{_CLASSIFIED},
+latest AS (SELECT * FROM acc QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, upload_id DESC, line_no DESC) = 1)"""
+
+REFERENCE_SQL["upsert_trip_requests"] = f"""
+WITH {_LATEST}
+SELECT id, upload_id, line_no, received_at, vendor_id, pickup_datetime, passenger_count, pickup_longitude,
+       pickup_latitude, dropoff_longitude, dropoff_latitude, store_and_fwd_flag FROM latest"""
+
+REFERENCE_SQL["score_uploads_tree"] = f"""
+WITH RECURSIVE {_LATEST},
+g AS (SELECT id, vendor_id, passenger_count, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
+             {_flag_not_false('store_and_fwd_flag')} AS flag, hour(pickup_datetime)::double AS hour,
+             (isodow(pickup_datetime) - 1)::double AS weekday,
+             round({_haversine(6371.0088, 1e-15)}, 6) AS distance_km FROM latest),
+walk AS (
+  SELECT g.id, 1::bigint AS node FROM g
+  UNION ALL
+  SELECT w.id, CASE WHEN ({_GRID_VALUE}) <= n.threshold THEN 2 * w.node ELSE 2 * w.node + 1 END
+  FROM walk w JOIN tree_models n ON n.model_id = 2 AND n.node_id = w.node AND n.feature IS NOT NULL
+  JOIN g ON g.id = w.id)
+SELECT w.id, n.prediction AS y_pred
+FROM walk w JOIN tree_models n ON n.model_id = 2 AND n.node_id = w.node AND n.feature IS NULL"""
