@@ -562,3 +562,32 @@ walk AS (
   JOIN g ON g.id = w.id)
 SELECT w.id, n.prediction AS y_pred
 FROM walk w JOIN tree_models n ON n.model_id = 2 AND n.node_id = w.node AND n.feature IS NULL"""
+
+# ---------------------------------------------------------------- streams (final results)
+
+REFERENCE_SQL["stream_txn_scoring"] = f"""
+WITH {_TXN}, {_COEFS},
+m AS (SELECT d.txn_id, d.arrived_at, {_margin('d.')} AS margin FROM d, c WHERE c.model_id = 1),
+sc AS (SELECT *, {_SIGMOID} AS fraud_probability FROM m)
+SELECT txn_id, arrived_at, margin, fraud_probability,
+       CASE WHEN fraud_probability > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM sc"""
+
+REFERENCE_SQL["stream_txn_alert_counts"] = f"""
+WITH {_TXN}, {_COEFS},
+m AS (SELECT d.*, {_margin('d.')} AS margin FROM d, c WHERE c.model_id = 1),
+sc AS (SELECT *, CASE WHEN {_SIGMOID} > 0.5 THEN 1.0 ELSE 0.0 END AS prediction,
+              date_trunc('hour', TIMESTAMP '2026-09-14 00:00:00' + to_microseconds((Time * 1000000)::bigint)) AS w
+       FROM m)
+SELECT w AS window_start, count(*) AS transactions, count(*) FILTER (WHERE Class = 1) AS frauds,
+       count(*) FILTER (WHERE prediction = 1) AS alerts, count(*) FILTER (WHERE Class = 1 AND prediction = 1) AS caught,
+       sum(Amount) AS amount_total
+FROM sc GROUP BY 1"""
+
+REFERENCE_SQL["stream_trip_duration_stats"] = f"""
+WITH {_GRID_PREP}
+SELECT hour::int AS hour, count(*) AS trips, sum(label::hugeint)::bigint AS sum_duration,
+       sum(label::hugeint * label::hugeint)::bigint AS sum_sq_duration, sum(label::hugeint)::double / count(*) AS mean_duration
+FROM g GROUP BY 1"""
+
+REFERENCE_SQL["stream_trip_upload_ingest"] = REFERENCE_SQL["upsert_trip_requests"]

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
     """CSV with a header.  ``single_file`` funnels the final write through one
     task (``repartition(1)`` keeps everything upstream parallel); turn it off
-    for large outputs to write one file per partition."""
+    for large outputs to write one file per partition.  ``mode="overwrite"``
+    replaces an existing output and must be asked for explicitly."""
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).option("header", True).csv(path)
 
@@ -26,9 +27,9 @@ def metric_lines(spark: SparkSession, pairs) -> DataFrame:
     return spark.createDataFrame(rows, "ordinal int, value string")
 
 
-def write_report(spark: SparkSession, pairs, path: str) -> None:
+def write_report(spark: SparkSession, pairs, path: str, mode: str = "errorifexists") -> None:
     """Write the report as one text file, lines in the given order."""
-    metric_lines(spark, pairs).orderBy("ordinal").select("value").repartition(1).write.mode("overwrite").text(path)
+    metric_lines(spark, pairs).orderBy("ordinal").select("value").coalesce(1).write.mode(mode).text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> list[str]:
