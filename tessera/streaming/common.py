@@ -21,7 +21,10 @@ from pyspark.sql.utils import AnalysisException
 from tessera.sources.tables import SCHEMAS
 
 BATCH_COL = "batch_id"
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_to_instant(col):
@@ -29,12 +32,12 @@ def ntz_to_instant(col):
 
     Goes through epoch microseconds, so the session time zone plays no part.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, col))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), col))
 
 
 def instant_to_ntz(col):
     """Inverse of :func:`ntz_to_instant`."""
-    return _EPOCH_NTZ + F.make_dt_interval(secs=(F.unix_micros(col) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return _epoch_ntz() + F.make_dt_interval(secs=(F.unix_micros(col) / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -50,6 +50,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     try:
         write_batch(header_lines(lines), f"{out}/headers", batch_id)
         heads = read_batches(spark, f"{out}/headers", ["upload_id"], upto=batch_id)
+        if heads is None:
+            heads = spark.createDataFrame([], f"upload_id bigint, header_line string, {BATCH_COL} bigint")
         known = heads.groupBy("upload_id").agg(F.min(BATCH_COL).alias("header_batch"))
         texts = heads.select("upload_id", "header_line").dropDuplicates(["upload_id"])
 
