@@ -284,3 +284,60 @@ def trip_best_root_split(spark: SparkSession, data_dir: str, min_samples: int =
         "parent_sse",
         "sse",
     )
+
+
+QUANTILE_FEATURES = ("vendor_id", "passenger_count", "pickup_longitude", "pickup_latitude", "dropoff_longitude",
+                     "dropoff_latitude", "hour", "distance_km")
+
+
+def quantile_bin_edges(train: DataFrame, features=QUANTILE_FEATURES, bins: int = 32, tolerance: float = 0.01,
+                       accuracy: int = 10_000) -> DataFrame:
+    """Split candidates per feature: ``feature, j, threshold``.
+
+    A feature with at most ``bins`` distinct values gets the midpoints between
+    consecutive values (``j`` = 1, 2, ...).  Any other feature gets the
+    approximate ``j/bins`` quantiles, kept only when the share of rows at or
+    below them is within ``tolerance`` of ``j/bins`` (checked in one counting
+    pass), so heavy ties never yield a misleading edge.  Exact distinct values
+    are gathered only for features whose approximate distinct count is small,
+    so what is collected stays bounded.
+    """
+    probs = [j / bins for j in range(1, bins)]
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    long = train.select(F.inline(entries))
+    summary = long.groupBy("feature").agg(
+        F.approx_count_distinct("value", 0.01).alias("approx_distinct"),
+        F.percentile_approx("value", probs, accuracy).alias("q"),
+        F.count(F.lit(1)).alias("n"),
+    ).collect()
+    small = [r["feature"] for r in summary if r["approx_distinct"] <= 2 * bins]
+    values: dict[str, list[float]] = {}
+    if small:
+        for r in long.filter(F.col("feature").isin(*small)).groupBy("feature", "value").count().collect():
+            values.setdefault(r["feature"], []).append(r["value"])
+    rows = []
+    candidates = []
+    for r in summary:
+        f = r["feature"]
+        distinct = sorted(values.get(f, []))
+        if f in values and len(distinct) <= bins:
+            rows += [(f, j, (a + b) / 2.0) for j, (a, b) in enumerate(zip(distinct, distinct[1:]), start=1)]
+        else:
+            candidates += [(f, j, float(t)) for j, t in enumerate(r["q"] or [], start=1)]
+    spark = train.sparkSession
+    if candidates:
+        cand = spark.createDataFrame(candidates, "feature string, j int, threshold double")
+        shares = long.join(F.broadcast(cand), "feature").groupBy("feature", "j", "threshold").agg(
+            F.avg((F.col("value") <= F.col("threshold")).cast("double")).alias("share")
+        )
+        ok = shares.filter(F.abs(F.col("share") - F.col("j") / F.lit(float(bins))) <= tolerance)
+        rows += [(r["feature"], r["j"], r["threshold"]) for r in ok.collect()]
+    return spark.createDataFrame(rows, "feature string, j int, threshold double")
+
+
+def trip_quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 32-bin quantile split candidates of the structured trip features (training side)."""
+    from tessera.operators.sampling import train_test
+
+    train, _ = train_test(geo_features(_trips(spark, data_dir)), "id")
+    return quantile_bin_edges(train)
