@@ -1,10 +1,11 @@
 """Pickup-time parsing and calendar parts as native column expressions.
 
-Trip feeds write the pickup time in several text patterns.  Each pattern is
-checked against the whole (whitespace-stripped) text with a regular
-expression and the captured parts are assembled by ``try_make_timestamp_ntz``,
-so impossible dates or times (Feb 30, 25:00) give NULL instead of failing the
-job, and nothing leaves the JVM.
+Trip feeds write the pickup time in several text patterns.  The patterns have
+disjoint shapes, so one regular expression checks the whole (whitespace-
+stripped) text against the accepted shapes, one ``regexp_extract_all`` takes
+its digit runs, and ``try_make_timestamp_ntz`` assembles them: impossible
+dates or times (Feb 30, 25:00) give NULL instead of failing the job, and the
+result does not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 # are tried.  M, d, H, m, s take one or two digits and yyyy four.
 PICKUP_PATTERNS = ("M/d/yyyy H:m", "M/d/yyyy H:m:s", "yyyy-M-d H:m:s", "yyyy-M-d H:m")
 
-# Regular expression and the group order (year, month, day, hour, minute,
-# second) for each pattern above.
-_PATTERN_REGEX = {
-    "M/d/yyyy H:m": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$", (3, 1, 2, 4, 5, None)),
-    "M/d/yyyy H:m:s": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", (3, 1, 2, 4, 5, 6)),
-    "yyyy-M-d H:m:s": (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", (1, 2, 3, 4, 5, 6)),
-    "yyyy-M-d H:m": (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$", (1, 2, 3, 4, 5, None)),
+# Shape of each supported pattern as a regular expression.
+PATTERN_SHAPES = {
+    "M/d/yyyy H:m": r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}",
+    "M/d/yyyy H:m:s": r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}",
+    "yyyy-M-d H:m:s": r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}",
+    "yyyy-M-d H:m": r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}",
+    "yyyy-MM-dd HH:mm:ss": r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}",
+    "yyyy-MM-dd HH:mm": r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}",
 }
 
 _WHITESPACE_EDGES = r"^\s+|\s+$"
@@ -33,36 +35,42 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _WHITESPACE_EDGES, "")
 
 
-def _parse_with(text: Column, pattern: str) -> Column:
-    regex, groups = _PATTERN_REGEX[pattern]
+def _shape(patterns) -> str:
+    return "^(?:" + "|".join(PATTERN_SHAPES[p] for p in patterns) + ")$"
 
-    def part(i):
-        if i is None:
-            return F.lit(0)
-        return F.regexp_extract(text, regex, i).cast("int")
 
-    y, mo, d, h, mi, s = (part(g) for g in groups)
-    return F.when(
-        text.rlike(regex), F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
-    )
+def _assemble(text: Column) -> Column:
+    """Timestamp from the digit runs of a text already known to have a valid shape."""
+    parts = F.regexp_extract_all(text, F.lit(r"\d+"), 0)
+    year_first = F.substring(text, 5, 1) == "-"
+
+    def at(i):
+        return F.get(parts, i).cast("int")
+
+    year = F.when(year_first, at(0)).otherwise(at(2))
+    month = F.when(year_first, at(1)).otherwise(at(0))
+    day = F.when(year_first, at(2)).otherwise(at(1))
+    second = F.coalesce(at(5), F.lit(0)).cast("decimal(8,6)")
+    return F.try_make_timestamp_ntz(year, month, day, at(3), at(4), second)
 
 
 def parse_pickup_time(col: Column, patterns=PICKUP_PATTERNS, strip: bool = True) -> Column:
-    """Timestamp (without zone) from the first pattern that matches the whole text.
+    """Timestamp (without zone) of the first pattern that matches the whole text.
 
     ``strip`` removes surrounding whitespace first.  Unmatched, impossible or
     NULL text gives NULL.
     """
     text = strip_ws(col) if strip else col
-    return F.coalesce(*[_parse_with(text, p) for p in patterns])
+    return F.when(text.rlike(_shape(patterns)), _assemble(text))
 
 
 def matched_pattern(col: Column, patterns=PICKUP_PATTERNS, strip: bool = True) -> Column:
-    """Text of the first pattern that parses the value, or NULL."""
+    """Text of the pattern that parses the value, or NULL."""
     text = strip_ws(col) if strip else col
+    parsed = parse_pickup_time(col, patterns, strip)
     expr = None
     for p in patterns:
-        hit = _parse_with(text, p).isNotNull()
+        hit = parsed.isNotNull() & text.rlike("^" + PATTERN_SHAPES[p] + "$")
         expr = F.when(hit, F.lit(p)) if expr is None else expr.when(hit, F.lit(p))
     return expr
 

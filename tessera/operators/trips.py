@@ -49,11 +49,6 @@ RECIPE_FEATURES = {"grid": GRID_FEATURES, "geo": GEO_FEATURES, "basic": BASIC_FE
 GEO_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm")
 BASIC_PATTERNS = ("yyyy-M-d H:m:s",)
 
-_GEO_REGEX = (
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", True),
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$", False),
-)
-
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """Identical repeated rows count once (hash-aggregated, map-side first)."""
@@ -65,18 +60,6 @@ def is_finite(col: Column) -> Column:
     return F.abs(col) < F.lit(float("inf"))
 
 
-def _geo_time(col: Column) -> Column:
-    from tessera.functions.timeparts import strip_ws
-
-    text = strip_ws(col)
-    parsed = []
-    for regex, has_seconds in _GEO_REGEX:
-        parts = [F.regexp_extract(text, regex, i).cast("int") for i in range(1, 6)]
-        sec = F.regexp_extract(text, regex, 6).cast("int") if has_seconds else F.lit(0)
-        parsed.append(F.when(text.rlike(regex), F.try_make_timestamp_ntz(*parts, sec.cast("decimal(8,6)"))))
-    return F.coalesce(*parsed)
-
-
 def grid_distance(df: DataFrame) -> Column:
     return F.round(
         haversine_km(
@@ -175,7 +158,7 @@ def geo_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     index = flag_index_table(trips).select(
         F.col("flag_value").alias("store_and_fwd_flag"), "flag_index"
     )
-    df = distinct.withColumn("pickup_ts", _geo_time(F.col("pickup_datetime")))
+    df = distinct.withColumn("pickup_ts", parse_pickup_time(F.col("pickup_datetime"), GEO_PATTERNS))
     required = F.col("pickup_ts").isNotNull() & F.col("store_and_fwd_flag").isNotNull() & F.col(
         "trip_duration"
     ).isNotNull()
