@@ -11,6 +11,7 @@ from tessera.functions.timeparts import (
     matched_pattern,
     parse_pickup_time,
     strip_ws,
+    with_pickup_time,
 )
 
 __all__ = [
@@ -33,4 +34,5 @@ __all__ = [
     "sigmoid",
     "softplus",
     "strip_ws",
+    "with_pickup_time",
 ]

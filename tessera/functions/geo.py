@@ -18,14 +18,13 @@ def haversine_km(
     """``2R asin(sqrt(a + eps))`` with ``a`` the haversine of the central angle.
 
     Arguments are in degrees.  NULL in any coordinate gives NULL; NaN and
-    infinities propagate to a non-finite result (kept apart from NULL).  The
-    argument of ``asin`` is clamped at 1 so that rounding or ``eps`` cannot push
-    antipodal points out of its domain.
+    infinities propagate to a non-finite result (kept apart from NULL), and so
+    does an ``asin`` argument pushed above 1 by ``eps``: callers that need a
+    finite distance reject such rows.  Swapping the two points gives exactly
+    the same value.
     """
     p1, p2 = F.radians(lat1), F.radians(lat2)
-    dlat = F.radians(lat2 - lat1)
-    dlon = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    l1, l2 = F.radians(lon1), F.radians(lon2)
+    a = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin((l2 - l1) / 2), 2)
     root = F.sqrt(a + F.lit(eps)) if eps else F.sqrt(a)
-    clamped = F.when(root > 1.0, F.lit(1.0)).otherwise(root)
-    return F.lit(2.0 * radius) * F.asin(clamped)
+    return F.lit(2.0 * radius) * F.asin(root)

@@ -39,9 +39,19 @@ def _shape(patterns) -> str:
     return "^(?:" + "|".join(PATTERN_SHAPES[p] for p in patterns) + ")$"
 
 
-def _assemble(text: Column) -> Column:
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, computed once per row.
+
+    Spark inlines a column expression wherever it is referenced (filters
+    pushed through projections, conditional branches), so an expensive value
+    used several times is re-evaluated each time.  Binding it as a lambda
+    variable of a one-element ``transform`` evaluates it exactly once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _assemble(text: Column, parts: Column) -> Column:
     """Timestamp from the digit runs of a text already known to have a valid shape."""
-    parts = F.regexp_extract_all(text, F.lit(r"\d+"), 0)
     year_first = F.substring(text, 5, 1) == "-"
 
     def at(i):
@@ -54,6 +64,13 @@ def _assemble(text: Column) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, at(3), at(4), second)
 
 
+def _parse_text(text: Column, patterns) -> Column:
+    return F.when(
+        text.rlike(_shape(patterns)),
+        bind(F.regexp_extract_all(text, F.lit(r"\d+"), 0), lambda parts: _assemble(text, parts)),
+    )
+
+
 def parse_pickup_time(col: Column, patterns=PICKUP_PATTERNS, strip: bool = True) -> Column:
     """Timestamp (without zone) of the first pattern that matches the whole text.
 
@@ -61,18 +78,31 @@ def parse_pickup_time(col: Column, patterns=PICKUP_PATTERNS, strip: bool = True)
     NULL text gives NULL.
     """
     text = strip_ws(col) if strip else col
-    return F.when(text.rlike(_shape(patterns)), _assemble(text))
+    return bind(text, lambda t: _parse_text(t, patterns))
 
 
 def matched_pattern(col: Column, patterns=PICKUP_PATTERNS, strip: bool = True) -> Column:
     """Text of the pattern that parses the value, or NULL."""
     text = strip_ws(col) if strip else col
-    parsed = parse_pickup_time(col, patterns, strip)
-    expr = None
-    for p in patterns:
-        hit = parsed.isNotNull() & text.rlike("^" + PATTERN_SHAPES[p] + "$")
-        expr = F.when(hit, F.lit(p)) if expr is None else expr.when(hit, F.lit(p))
-    return expr
+
+    def name(t):
+        parsed = _parse_text(t, patterns)
+        expr = None
+        for p in patterns:
+            hit = t.rlike("^" + PATTERN_SHAPES[p] + "$")
+            expr = F.when(hit, F.lit(p)) if expr is None else expr.when(hit, F.lit(p))
+        return F.when(parsed.isNotNull(), expr)
+
+    return bind(text, name)
+
+
+def with_pickup_time(df, src: str, out: str = "pickup_ts", patterns=PICKUP_PATTERNS, strip: bool = True,
+                     pattern_out: str | None = None):
+    """Adds ``out`` (and optionally ``pattern_out``) parsed from column ``src``."""
+    df = df.withColumn(out, parse_pickup_time(F.col(src), patterns, strip))
+    if pattern_out:
+        df = df.withColumn(pattern_out, matched_pattern(F.col(src), patterns, strip))
+    return df
 
 
 def hour_of_day(ts: Column) -> Column:

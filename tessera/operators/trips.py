@@ -26,7 +26,7 @@ from tessera.functions import (
     flag_not_false,
     haversine_km,
     hour_of_day,
-    parse_pickup_time,
+    with_pickup_time,
 )
 
 BASE_FEATURES = (
@@ -108,7 +108,7 @@ def grid_rejection_reason() -> Column:
 def with_grid_parts(trips: DataFrame) -> DataFrame:
     """Adds ``pickup_ts``, ``distance_km`` and ``reject_reason`` (NULL when kept)."""
     return (
-        trips.withColumn("pickup_ts", parse_pickup_time(F.col("pickup_datetime")))
+        with_pickup_time(trips, "pickup_datetime", "pickup_ts")
         .withColumn("distance_km", grid_distance(trips))
         .withColumn("reject_reason", grid_rejection_reason())
     )
@@ -158,7 +158,7 @@ def geo_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     index = flag_index_table(trips).select(
         F.col("flag_value").alias("store_and_fwd_flag"), "flag_index"
     )
-    df = distinct.withColumn("pickup_ts", parse_pickup_time(F.col("pickup_datetime"), GEO_PATTERNS))
+    df = with_pickup_time(distinct, "pickup_datetime", "pickup_ts", GEO_PATTERNS)
     required = F.col("pickup_ts").isNotNull() & F.col("store_and_fwd_flag").isNotNull() & F.col(
         "trip_duration"
     ).isNotNull()
@@ -178,9 +178,7 @@ def geo_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def basic_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eight-feature rows of the basic tree job; malformed rows are dropped."""
-    df = distinct_trips(trips).withColumn(
-        "pickup_ts", parse_pickup_time(F.col("pickup_datetime"), BASIC_PATTERNS, strip=False)
-    )
+    df = with_pickup_time(distinct_trips(trips), "pickup_datetime", "pickup_ts", BASIC_PATTERNS, strip=False)
     required = F.col("pickup_ts").isNotNull() & F.col("trip_duration").isNotNull()
     for c in BASE_FEATURES:
         required = required & F.col(c).isNotNull()

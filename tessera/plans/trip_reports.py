@@ -19,8 +19,7 @@ from tessera.functions import (
     flag_not_false,
     haversine_km,
     hour_of_day,
-    matched_pattern,
-    parse_pickup_time,
+    with_pickup_time,
 )
 from tessera.operators import ewtree
 from tessera.operators.sampling import holdout_split
@@ -45,15 +44,10 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed pickup time, hour, weekday and the matching text pattern per trip."""
-    df = distinct_trips(_trips(spark, data_dir))
-    ts = parse_pickup_time(F.col("pickup_datetime"))
-    return df.select(
-        "id",
-        ts.alias("pickup_ts"),
-        hour_of_day(ts).alias("hour"),
-        day_of_week(ts).alias("weekday"),
-        matched_pattern(F.col("pickup_datetime")).alias("pattern"),
-    )
+    df = with_pickup_time(distinct_trips(_trips(spark, data_dir)), "pickup_datetime", "pickup_ts",
+                          pattern_out="pattern")
+    ts = F.col("pickup_ts")
+    return df.select("id", ts, hour_of_day(ts).alias("hour"), day_of_week(ts).alias("weekday"), "pattern")
 
 
 def trip_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
