@@ -40,7 +40,7 @@ def feature_validation(txn: DataFrame, columns=STRICT_COLUMNS, label: str = "Cla
         else:
             aggs.append(F.count_if(col.isNotNull() & ~(F.abs(col) < F.lit(float("inf")))).alias(f"{c}__nonfinite"))
             aggs.append(F.lit(0).cast("bigint").alias(f"{c}__badlabel"))
-    wide = txn.agg(*aggs)
+    wide = txn.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
     rows = F.array(
         *[
             F.struct(
@@ -49,6 +49,7 @@ def feature_validation(txn: DataFrame, columns=STRICT_COLUMNS, label: str = "Cla
                 F.col(f"{c}__nonfinite").cast("bigint").alias("nonfinite_rows"),
                 F.col(f"{c}__badlabel").cast("bigint").alias("bad_label_rows"),
                 F.lit(i).alias("ordinal"),
+                F.col("_rows").alias("table_rows"),
             )
             for i, c in enumerate(columns)
         ]
@@ -61,15 +62,20 @@ def feature_validation(txn: DataFrame, columns=STRICT_COLUMNS, label: str = "Cla
     )
 
 
-def require_valid_features(txn: DataFrame, columns=STRICT_COLUMNS, label: str = "Class") -> None:
-    """Raise ``ValueError`` naming the columns that hold a NULL, non-finite or bad label value."""
-    bad = [r for r in feature_validation(txn, columns, label).collect() if not r["ok"]]
+def require_valid_features(txn: DataFrame, columns=STRICT_COLUMNS, label: str = "Class") -> int:
+    """Raise ``ValueError`` naming the columns that hold a NULL, non-finite or bad label value.
+
+    Returns the number of rows checked.
+    """
+    report = feature_validation(txn, columns, label).collect()
+    bad = [r for r in report if not r["ok"]]
     if bad:
         detail = ", ".join(
             f"{r['column_name']} (null={r['null_rows']}, nonfinite={r['nonfinite_rows']}, bad_label={r['bad_label_rows']})"
             for r in bad
         )
         raise ValueError(f"strict parse failed: {detail}")
+    return int(report[0]["table_rows"]) if report else 0
 
 
 def assert_finite(df: DataFrame, columns) -> DataFrame:
@@ -83,6 +89,19 @@ def assert_finite(df: DataFrame, columns) -> DataFrame:
     ).drop("_checked")
 
 
+def scaling_statistics(df: DataFrame, columns=CARD_FEATURES, label: str = "Class"):
+    """Sample deviations of ``columns`` and the class counts, from one aggregate.
+
+    Returns ``(stds, negatives, positives)``.
+    """
+    row = df.agg(
+        *[F.stddev_samp(c).alias(c) for c in columns],
+        F.count_if(F.col(label) == 0).alias("_neg"),
+        F.count_if(F.col(label) == 1).alias("_pos"),
+    ).first()
+    return {c: row[c] for c in columns}, int(row["_neg"]), int(row["_pos"])
+
+
 def sample_stddevs(df: DataFrame, columns=CARD_FEATURES) -> dict[str, float | None]:
     """Sample standard deviation (n - 1) of each column, from one aggregate."""
     row = df.agg(*[F.stddev_samp(c).alias(c) for c in columns]).first()

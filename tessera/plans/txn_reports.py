@@ -139,7 +139,7 @@ def late_txn_arrivals(spark: SparkSession, data_dir: str, max_delay_seconds: int
 
 def txn_feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL, non-finite and bad-label counts of every column the fraud jobs read."""
-    return feature_validation(_txn(spark, data_dir))
+    return feature_validation(_txn(spark, data_dir)).drop("table_rows")
 
 
 def txn_feature_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
