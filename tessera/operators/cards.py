@@ -89,16 +89,27 @@ def assert_finite(df: DataFrame, columns) -> DataFrame:
     ).drop("_checked")
 
 
-def scaling_statistics(df: DataFrame, columns=CARD_FEATURES, label: str = "Class"):
+def scaling_statistics(df: DataFrame, columns=CARD_FEATURES, label: str = "Class", strict=None):
     """Sample deviations of ``columns`` and the class counts, from one aggregate.
 
-    Returns ``(stds, negatives, positives)``.
+    With ``strict`` (column names), the same pass also checks those columns
+    and raises ``ValueError`` on a NULL, non-finite or (for ``label``) non 0/1
+    value.  Returns ``(stds, negatives, positives)``.
     """
+    checks = []
+    for c in strict or ():
+        col = F.col(c)
+        bad = col.isNull() | (~col.isin(0, 1) if c == label else ~(F.abs(col) < F.lit(float("inf"))))
+        checks.append(F.count_if(bad).alias(f"_bad_{c}"))
     row = df.agg(
         *[F.stddev_samp(c).alias(c) for c in columns],
         F.count_if(F.col(label) == 0).alias("_neg"),
         F.count_if(F.col(label) == 1).alias("_pos"),
+        *checks,
     ).first()
+    failing = [c for c in strict or () if row[f"_bad_{c}"]]
+    if failing:
+        raise ValueError("strict parse failed: " + ", ".join(f"{c} ({row[f'_bad_{c}']} bad rows)" for c in failing))
     return {c: row[c] for c in columns}, int(row["_neg"]), int(row["_pos"])
 
 
