@@ -45,10 +45,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder under the shared folder for ``job`` reading ``inputs``.
 
-    The same job over the same inputs always gets the same folder, so a
+    The same job over the same inputs (and library version, since state
+    layouts may change between versions) always gets the same folder, so a
     restarted run resumes from its own checkpoint and staged tables.
     """
-    digest = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
+    from tessera import __version__
+
+    digest = hashlib.sha1("|".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tessera/{job}/{digest}"
 
 
