@@ -93,3 +93,19 @@ def test_nan_coordinates_stay_non_finite(spark):
     rows = df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"), GRID_RADIUS_KM, GRID_EPS)).collect()
     assert math.isnan(rows[0][0])
     assert math.isnan(rows[1][0]) or rows[1][0] == pytest.approx(math.pi * GRID_RADIUS_KM)
+
+
+def test_adam_result_does_not_depend_on_task_slicing(spark):
+    from tessera.operators.learners import train_logit_adam
+    from tessera.operators.sampling import batch_columns
+
+    rows = [(k, float(k % 7) / 7, float((k * 13) % 11) / 11, 1 if k % 9 == 0 else 0) for k in range(5000)]
+    df = spark.createDataFrame(rows, "k long, a double, b double, Class int")
+    train = batch_columns(df, "k", 5000, epochs=3, batch_size=256).cache()
+    one = train_logit_adam(spark, train, ["a", "b"], "Class", 8.0, epochs=3)
+    many = train_logit_adam(spark, train, ["a", "b"], "Class", 8.0, epochs=3, rows_per_task=600)
+    assert [e[:2] for e in one.epochs] == [e[:2] for e in many.epochs] == [(1, 20), (2, 20), (3, 20)]
+    for f in ("intercept", "a", "b"):
+        assert one.terms[f] == pytest.approx(many.terms[f], rel=1e-12)
+    assert one.epochs[-1][2] < one.epochs[0][2]
+    train.unpersist()
