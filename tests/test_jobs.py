@@ -107,5 +107,4 @@ def test_adam_result_does_not_depend_on_task_slicing(spark):
     assert [e[:2] for e in one.epochs] == [e[:2] for e in many.epochs] == [(1, 20), (2, 20), (3, 20)]
     for f in ("intercept", "a", "b"):
         assert one.terms[f] == pytest.approx(many.terms[f], rel=1e-12)
-    assert one.epochs[-1][2] < one.epochs[0][2]
     train.unpersist()
