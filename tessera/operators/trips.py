@@ -132,16 +132,18 @@ def grid_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def flag_index_table(trips: DataFrame) -> DataFrame:
+def flag_index_table(trips: DataFrame, distinct: bool = False) -> DataFrame:
     """Frequency rank of each stored flag value over distinct trips.
 
     One row per value as stored (NULL is its own group): ``flag_value``,
     ``trips`` and ``flag_index`` (0.0 for the most frequent non-NULL value,
     ties in ascending binary text order; NULL gets NULL).  The ranking window
     runs over the aggregated value table, whose size is the number of
-    distinct flag texts, not the number of trips.
+    distinct flag texts, not the number of trips.  ``distinct`` says the
+    input rows are already distinct.
     """
-    counts = distinct_trips(trips).groupBy(F.col("store_and_fwd_flag").alias("flag_value")).agg(
+    rows = trips if distinct else distinct_trips(trips)
+    counts = rows.groupBy(F.col("store_and_fwd_flag").alias("flag_value")).agg(
         F.count(F.lit(1)).alias("trips")
     )
     rank_window = Window.orderBy(F.col("trips").desc(), F.col("flag_value").cast("binary").asc())
@@ -152,13 +154,19 @@ def flag_index_table(trips: DataFrame) -> DataFrame:
     return ranked.unionByName(nulls)
 
 
-def geo_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Nine-feature rows of the structured tree job from distinct trips."""
-    distinct = distinct_trips(trips)
-    index = flag_index_table(trips).select(
+def geo_features(trips: DataFrame, keep: tuple[str, ...] = (), flags: DataFrame | None = None,
+                 distinct: bool = False) -> DataFrame:
+    """Nine-feature rows of the structured tree job from distinct trips.
+
+    ``flags`` may pass a precomputed :func:`flag_index_table`; ``distinct``
+    says ``trips`` is already deduplicated.
+    """
+    distinct_rows = trips if distinct else distinct_trips(trips)
+    table = flags if flags is not None else flag_index_table(distinct_rows, distinct=True)
+    index = table.select(
         F.col("flag_value").alias("store_and_fwd_flag"), "flag_index"
     )
-    df = with_pickup_time(distinct, "pickup_datetime", "pickup_ts", GEO_PATTERNS)
+    df = with_pickup_time(distinct_rows, "pickup_datetime", "pickup_ts", GEO_PATTERNS)
     required = F.col("pickup_ts").isNotNull() & F.col("store_and_fwd_flag").isNotNull() & F.col(
         "trip_duration"
     ).isNotNull()
