@@ -87,15 +87,17 @@ def hash_rank_within(df: DataFrame, group: str, order_hash: str, tie: str, prefi
 
 
 def stratified_split(
-    df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: str = SPLIT_SEED
+    df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: str = SPLIT_SEED,
+    counts: dict | None = None,
 ) -> DataFrame:
     """Exact-size split keeping class shares (see :func:`class_test_quotas`).
 
     Within a class the test rows are those with the smallest ``h(seed, key)``,
-    ties to the smaller key.  Adds ``split``.  The class counts are one small
-    aggregate brought to the driver (one number per class).
+    ties to the smaller key.  Adds ``split``.  The class counts (one number
+    per class) are aggregated here unless ``counts`` passes them in.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+    if counts is None:
+        counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     quotas = class_test_quotas(counts, test_share)
     quota_col = F.lit(0)
     for c, q in quotas.items():
