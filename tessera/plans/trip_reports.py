@@ -320,12 +320,24 @@ def quantile_bin_edges(train: DataFrame, features=QUANTILE_FEATURES, bins: int =
             candidates += [(f, j, float(t)) for j, t in enumerate(r["q"] or [], start=1)]
     spark = train.sparkSession
     if candidates:
-        cand = spark.createDataFrame(candidates, "feature string, j int, threshold double")
-        shares = long.join(F.broadcast(cand), "feature").groupBy("feature", "j", "threshold").agg(
-            F.avg((F.col("value") <= F.col("threshold")).cast("double")).alias("share")
-        )
-        ok = shares.filter(F.abs(F.col("share") - F.col("j") / F.lit(float(bins))) <= tolerance)
-        rows += [(r["feature"], r["j"], r["threshold"]) for r in ok.collect()]
+        # A value's bin is the number of a feature's candidates strictly below it, so the rows at
+        # or below candidate j are the bins < j: one count per (feature, bin) gives every share.
+        by_feature: dict[str, list[tuple[int, float]]] = {}
+        for f, j, t in candidates:
+            by_feature.setdefault(f, []).append((j, t))
+        bin_expr = None
+        for f, cands in by_feature.items():
+            arr = F.array(*[F.lit(t) for _, t in cands])
+            b = F.size(F.filter(arr, lambda t: t < F.col("value")))
+            bin_expr = F.when(F.col("feature") == f, b) if bin_expr is None else bin_expr.when(F.col("feature") == f, b)
+        counts = {(r["feature"], r["bin"]): r["count"] for r in
+                  long.filter(F.col("feature").isin(*by_feature)).groupBy("feature", bin_expr.alias("bin")).count().collect()}
+        totals = {r["feature"]: r["n"] for r in summary}
+        for f, cands in by_feature.items():
+            for pos, (j, t) in enumerate(cands, start=1):
+                at_or_below = sum(counts.get((f, b), 0) for b in range(pos))
+                if totals[f] and abs(at_or_below / totals[f] - j / bins) <= tolerance:
+                    rows.append((f, j, t))
     return spark.createDataFrame(rows, "feature string, j int, threshold double")
 
 
