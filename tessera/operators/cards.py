@@ -78,17 +78,6 @@ def require_valid_features(txn: DataFrame, columns=STRICT_COLUMNS, label: str =
     return int(report[0]["table_rows"]) if report else 0
 
 
-def assert_finite(df: DataFrame, columns) -> DataFrame:
-    """Lazily fail the job on the first NULL or non-finite value in ``columns``."""
-    cond = None
-    for c in columns:
-        bad = F.col(c).isNull() | ~(F.abs(F.col(c)) < F.lit(float("inf")))
-        cond = bad if cond is None else cond | bad
-    return df.withColumn(
-        "_checked", F.when(cond, F.raise_error(F.lit("a feature is NULL or not finite"))).otherwise(F.lit(0))
-    ).drop("_checked")
-
-
 def scaling_statistics(df: DataFrame, columns=CARD_FEATURES, label: str = "Class", strict=None):
     """Sample deviations of ``columns`` and the class counts, from one aggregate.
 

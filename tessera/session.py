@@ -53,10 +53,3 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
     digest = hashlib.sha1("|".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tessera/{job}/{digest}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpointing at the shared folder if unset."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(spark)}/tessera/rdd")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
@@ -35,16 +34,3 @@ def write_report(spark: SparkSession, pairs, path: str, mode: str = "errorifexis
 def read_report(spark: SparkSession, path: str) -> list[str]:
     """Report lines back in order (one small file)."""
     return [r[0] for r in spark.read.text(path).collect()]
-
-
-def metrics_pairs(metrics_row, names) -> list[tuple[str, float]]:
-    return [(n, metrics_row[k]) for n, k in names]
-
-
-def single_metrics_frame(spark: SparkSession, pairs) -> DataFrame:
-    """``metric, value`` DataFrame from ordered pairs."""
-    return spark.createDataFrame([(n, None if v is None else float(v)) for n, v in pairs], "metric string, value double")
-
-
-def coalesce_zero(c):
-    return F.coalesce(c, F.lit(0))
