@@ -126,3 +126,31 @@ def preview_txn_predictions(spark: SparkSession, data_dir: str, model_id: int =
     """
     scored = _scored_txn(spark, data_dir, True, model_ids=[model_id])
     return scored.orderBy("txn_id").limit(n).select("txn_id", "Class", "fraud_probability", "prediction")
+
+
+def amount_band(col):
+    """Band of an amount: exact zero, below one, exactly one (where fraud clusters), then decades."""
+    return (
+        F.when(col == 0.0, "0.00")
+        .when(col < 1.0, "(0, 1)")
+        .when(col == 1.0, "1.00")
+        .when(col < 10.0, "(1, 10)")
+        .when(col < 100.0, "[10, 100)")
+        .when(col < 1000.0, "[100, 1000)")
+        .otherwise(">= 1000")
+    )
+
+
+def txn_amount_bands(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+    """Fraud rate and the stored model's alert rate per amount band over all distinct transactions."""
+    txn = distinct_txn(spark, data_dir)
+    models = logit_terms(read_table(spark, data_dir, "logit_models"), [model_id])
+    joined = score_logit(txn, models, CARD_FEATURES, keep=("txn_id", "Class", "Amount"))
+    fraud, alert = F.col("Class") == 1, F.col("prediction") == 1.0
+    return joined.groupBy(amount_band(F.col("Amount")).alias("band")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(fraud).alias("frauds"),
+        F.avg(fraud.cast("double")).alias("fraud_rate"),
+        F.avg(alert.cast("double")).alias("alert_rate"),
+        F.avg("Amount").alias("mean_amount"),
+    )

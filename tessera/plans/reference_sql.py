@@ -591,3 +591,28 @@ SELECT hour::int AS hour, count(*) AS trips, sum(label::hugeint)::bigint AS sum_
 FROM g GROUP BY 1"""
 
 REFERENCE_SQL["stream_trip_upload_ingest"] = REFERENCE_SQL["upsert_trip_requests"]
+
+# ---------------------------------------------------------------- added reports
+
+REFERENCE_SQL["txn_amount_bands"] = f"""
+WITH {_TXN}, {_COEFS},
+m AS (SELECT d.txn_id, d.Class, d.Amount, {_margin('d.')} AS margin FROM d, c WHERE c.model_id = 1),
+sc AS (SELECT *, CASE WHEN {_SIGMOID} > 0.5 THEN 1.0 ELSE 0.0 END AS prediction,
+              CASE WHEN Amount = 0 THEN '0.00' WHEN Amount < 1 THEN '(0, 1)' WHEN Amount = 1 THEN '1.00'
+                   WHEN Amount < 10 THEN '(1, 10)' WHEN Amount < 100 THEN '[10, 100)'
+                   WHEN Amount < 1000 THEN '[100, 1000)' ELSE '>= 1000' END AS band FROM m)
+SELECT band, count(*) AS transactions, count(*) FILTER (WHERE Class = 1) AS frauds,
+       avg(CASE WHEN Class = 1 THEN 1.0 ELSE 0.0 END) AS fraud_rate,
+       avg(CASE WHEN prediction = 1 THEN 1.0 ELSE 0.0 END) AS alert_rate, avg(Amount) AS mean_amount
+FROM sc GROUP BY band"""
+
+REFERENCE_SQL["upload_quarantine_lines"] = f"""
+WITH {_CLASSIFIED}
+SELECT upload_id, line_no, outcome AS reason, line FROM cl
+WHERE outcome NOT IN ('accepted', 'header', 'blank')"""
+
+REFERENCE_SQL["trip_airport_profile"] = f"""
+WITH {_GRID_PREP}
+SELECT z.service_zone, count(*) AS trips, avg(label) AS mean_duration, avg(distance_km) AS mean_distance_km,
+       avg(CASE WHEN label > 3600 THEN 1.0 ELSE 0.0 END) AS over_hour_share
+FROM g LEFT JOIN trip_zones z ON z.zone_id = g.pickup_zone GROUP BY 1"""

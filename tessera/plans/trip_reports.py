@@ -347,3 +347,27 @@ def trip_quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train, _ = train_test(geo_features(_trips(spark, data_dir)), "id")
     return quantile_bin_edges(train)
+
+
+def trip_airport_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips from airport zones against all others: volume, duration and distance.
+
+    Trips are grouped by their pickup zone's service zone (``Airports`` or
+    ``Boro Zone``; NULL for a missing or unknown zone).  The zone table is
+    joined after aggregating per zone, so the join sees one row per zone.
+    """
+    rows = grid_features(_trips(spark, data_dir), keep=("pickup_zone",))
+    per_zone = rows.groupBy("pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("label").alias("_dur"),
+        F.sum("distance_km").alias("_dist"),
+        F.count_if(F.col("label") > 3600).alias("_long"),
+    )
+    zones = read_table(spark, data_dir, "trip_zones").select("zone_id", "service_zone")
+    joined = per_zone.join(zones, per_zone["pickup_zone"] == zones["zone_id"], "left")
+    return joined.groupBy("service_zone").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        (F.sum("_dur") / F.sum("trips")).alias("mean_duration"),
+        (F.sum("_dist") / F.sum("trips")).alias("mean_distance_km"),
+        (F.sum("_long") / F.sum("trips")).alias("over_hour_share"),
+    )
