@@ -160,6 +160,22 @@ def txn_feature_summary_by_class(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def merge_txn_feed(spark: SparkSession, feed: DataFrame, table_root: str) -> int:
+    """Insert the feed's unseen transactions into the keyed table at ``table_root``; returns rows added."""
+    from tessera.sources.merge import merge_insert_new
+
+    return merge_insert_new(spark, feed.select(*CARD_TXN_COLUMNS), table_root, ["txn_id"])
+
+
 def dedupe_txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct transaction with all of its columns unchanged."""
-    return distinct_txn(spark, data_dir).select(*CARD_TXN_COLUMNS)
+    """Merge the card feed into its deduplicated transaction table and return the table.
+
+    The table lives under this job's folder in the shared checkpoint location;
+    merging the same feed again adds nothing.
+    """
+    from tessera.session import job_dir
+    from tessera.sources.merge import current_table
+
+    root = f"{job_dir(spark, 'dedupe_txn_feed', data_dir)}/transactions"
+    merge_txn_feed(spark, _txn(spark, data_dir), root)
+    return current_table(spark, root, ["txn_id"]).select(*CARD_TXN_COLUMNS)

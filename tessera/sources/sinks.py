@@ -34,3 +34,15 @@ def write_report(spark: SparkSession, pairs, path: str, mode: str = "errorifexis
 def read_report(spark: SparkSession, path: str) -> list[str]:
     """Report lines back in order (one small file)."""
     return [r[0] for r in spark.read.text(path).collect()]
+
+
+def store_model(df: DataFrame, root: str) -> str:
+    """Write a model table (coefficients or tree nodes) to a new folder under ``root``; returns its path.
+
+    Every call writes a fresh folder, so a stored model is never replaced.
+    """
+    import uuid
+
+    path = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.coalesce(1).write.parquet(path)
+    return path
