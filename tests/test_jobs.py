@@ -108,3 +108,17 @@ def test_adam_result_does_not_depend_on_task_slicing(spark):
     for f in ("intercept", "a", "b"):
         assert one.terms[f] == pytest.approx(many.terms[f], rel=1e-12)
     train.unpersist()
+
+
+def test_binned_auc_within_bound_of_exact(spark, data_root):
+    from tessera.plans import model_reports
+
+    folder = f"{data_root}/sf0.01"
+    exact = {r["model_id"]: r["auc"] for r in model_reports.txn_auc_exact(spark, folder).collect()}
+    binned = {r["model_id"]: (r["points"], r["auc"]) for r in model_reports.txn_auc_binned(spark, folder).collect()}
+    assert set(exact) == set(binned)
+    for mid, (points, auc) in binned.items():
+        assert points <= 1001
+        assert (auc is None) == (exact[mid] is None)
+        if auc is not None:
+            assert abs(auc - exact[mid]) <= 0.002
