@@ -28,6 +28,7 @@ from tessera.functions import (
     hour_of_day,
     with_pickup_time,
 )
+from tessera.session import broadcast_if_small
 
 BASE_FEATURES = (
     "vendor_id",
@@ -45,6 +46,11 @@ BASIC_FEATURES = BASE_FEATURES + ("hour", "flag")
 
 RECIPE_FEATURES = {"grid": GRID_FEATURES, "geo": GEO_FEATURES, "basic": BASIC_FEATURES}
 
+# Largest flag-index table (distinct stored flag texts) joined by broadcast.  The join key is
+# heavily skewed (almost every trip has the same flag), so a shuffled join would put most trips
+# in one task; beyond this size the planner's join with adaptive skew handling is used.
+MAX_FLAG_BROADCAST = 100_000
+
 # Accepted pickup-time patterns of the geo and basic recipes.
 GEO_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm")
 BASIC_PATTERNS = ("yyyy-M-d H:m:s",)
@@ -163,6 +169,7 @@ def geo_features(trips: DataFrame, keep: tuple[str, ...] = (), flags: DataFrame
     """
     distinct_rows = trips if distinct else distinct_trips(trips)
     table = flags if flags is not None else flag_index_table(distinct_rows, distinct=True)
+    table = broadcast_if_small(table, MAX_FLAG_BROADCAST)
     index = table.select(
         F.col("flag_value").alias("store_and_fwd_flag"), "flag_index"
     )

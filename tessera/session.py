@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join selection,
 # partition coalescing and skew-join splitting), UTC wall-clock semantics, and
@@ -53,3 +53,15 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
     digest = hashlib.sha1("|".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tessera/{job}/{digest}"
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows (counted, capped at ``max_rows + 1``).
+
+    Used for the small side of joins whose key is skewed, where a shuffled
+    join would put a hot key's rows in one task; beyond the bound the planner
+    chooses (with adaptive skew-join splitting).
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
