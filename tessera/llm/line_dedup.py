@@ -79,7 +79,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str = "
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     keys = stage(docs.where("doc_id IS NOT NULL").mapInArrow(_line_hashes(min_chars), "doc_id long, a long, b long"), "line-keys")
     first = keys.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = keys.join(first, ["a", "b"]).where("doc_id > first").select("doc_id", "a", "b").distinct()
+    repeated = keys.join(first, ["a", "b"]).where("doc_id > first")
     repeated = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("repeated"))
     return docs.join(repeated, "doc_id", "left").mapInArrow(_keep(min_chars), "doc_id long, text string, n_lines long, n_dropped long")
 
