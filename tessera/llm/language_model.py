@@ -38,10 +38,19 @@ RATIO_CELLS = 2 * RATIO_STEP * RATIO_REACH + 1
 
 BLOCK_SCHEMA = "block long, tuning boolean, n_train long, n_tokens long, ids array<long>, parts array<tinyint>, lengths array<int>, vocabulary binary, codes binary"
 REQUEST_SCHEMA = "shard int, block long, tuning boolean, pairs boolean, keys binary, counts binary"
-REPLY_SCHEMA = "block long, shard int, pairs boolean, train binary, tune binary, train_words long, all_words long"
+REPLY_SCHEMA = "block long, shard int, pairs boolean, train binary, total binary, train_words long, all_words long"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small non-negative numbers as 32-bit integers, all lowest bytes first, which compresses far better."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of encoded texts; tuning texts get blocks of their own."""
     made = 0
@@ -55,7 +64,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made += 1
         return pa.RecordBatch.from_pylist([{
             "block": (TaskContext.get().partitionId() << 32) + made, "tuning": tuning, "n_train": int(lengths[parts != HELD_OUT].sum()), "n_tokens": len(hashes),
-            "ids": [None if x == _NO_ID else x for x in ids.tolist()], "parts": parts, "lengths": lengths, "vocabulary": vocabulary.tobytes(), "codes": codes.astype(np.int32).tobytes(),
+            "ids": [None if x == _NO_ID else x for x in ids.tolist()], "parts": parts, "lengths": lengths, "vocabulary": vocabulary.tobytes(), "codes": _pack(codes),
         }], schema=_BLOCK_ARROW)
 
     for batch in batches:
@@ -89,7 +98,7 @@ class _Block:
     def __init__(self, row: dict):
         self.ids, self.parts, self.lengths = row["ids"], np.array(row["parts"], np.int8), np.array(row["lengths"], np.int64)
         self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.codes = np.frombuffer(row["codes"], np.int32)
+        self.codes = _unpack(row["codes"]).astype(np.int32)
         self.ends = np.cumsum(self.lengths)
         end_code = np.searchsorted(self.vocabulary, END_HASH)
         self.contexts = np.empty_like(self.codes)
@@ -123,20 +132,21 @@ def _requests(shards: int):
                     keys, counts = block.keys(pairs), block.counts(pairs)
                     order, begins = _dealt(keys, shards)
                     keys, counts = keys[order], counts[order]
-                    parts = [slice(*x) for x in zip(begins, begins[1:])]
+                    asked = np.flatnonzero(np.diff(begins))
+                    parts = [slice(begins[x], begins[x + 1]) for x in asked]
                     yield pa.record_batch([
-                        pa.array(np.arange(shards, dtype=np.int32)), pa.array([row["block"]] * shards), pa.array([row["tuning"]] * shards), pa.array([pairs] * shards),
-                        pa.array([keys[x].tobytes() for x in parts], pa.binary()), pa.array([counts[x].tobytes() for x in parts], pa.binary()),
+                        pa.array(asked.astype(np.int32)), *(pa.array([x] * len(asked)) for x in (row["block"], row["tuning"], pairs)),
+                        pa.array([keys[x].tobytes() for x in parts], pa.binary()), pa.array([_pack(counts[x]) for x in parts], pa.binary()),
                     ], names=["shard", "block", "tuning", "pairs", "keys", "counts"])
 
     return ask
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
-    """Totals of one shard's keys, for every block in the order in which it asked."""
+    """Totals of one shard's keys, for every block in the order in which it asked; tuning blocks also get those without tuning texts."""
     block, shard, tuning, pairs = (asked.column(c).to_numpy() for c in ("block", "shard", "tuning", "pairs"))
     keys = [np.frombuffer(x, np.uint64) for x in asked.column("keys").to_pylist()]
-    counts = [np.frombuffer(x, np.uint32) for x in asked.column("counts").to_pylist()]
+    counts = [_unpack(x) for x in asked.column("counts").to_pylist()]
     rows = []
     for kind in (False, True):
         own = np.flatnonzero(pairs == kind)
@@ -145,27 +155,27 @@ def _add_up(asked: pa.Table) -> pa.Table:
         lengths = [len(keys[i]) for i in own]
         distinct, index = np.unique(np.concatenate([keys[i] for i in own]), return_inverse=True)
         number, tune = np.concatenate([counts[i] for i in own]), np.repeat(tuning[own], lengths)
-        totals = [np.bincount(index[tune == x], number[tune == x], len(distinct)).astype(np.uint32) for x in (False, True)]
-        seen = (int((totals[0] > 0).sum()), int((totals[0] + totals[1] > 0).sum())) if not kind else (0, 0)
+        total, train = np.bincount(index, number, len(distinct)), np.bincount(index[~tune], number[~tune], len(distinct))
+        seen = (0, 0) if kind else (int((train > 0).sum()), int((total > 0).sum()))
         at = np.cumsum([0, *lengths])
         for n, i in enumerate(own):
             part = index[at[n] : at[n + 1]]
-            rows.append({"block": block[i], "shard": shard[i], "pairs": kind, "train": totals[0][part].tobytes(), "tune": totals[1][part].tobytes(), "train_words": seen[0] if n == 0 else 0, "all_words": seen[1] if n == 0 else 0})
-    return pa.Table.from_pylist(rows, schema=pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("pairs", pa.bool_()), ("train", pa.binary()), ("tune", pa.binary()), ("train_words", pa.int64()), ("all_words", pa.int64())]))
+            rows.append({"block": block[i], "shard": shard[i], "pairs": kind, "train": _pack(train[part]) if tuning[i] else None, "total": _pack(total[part]), "train_words": seen[0] if n == 0 else 0, "all_words": seen[1] if n == 0 else 0})
+    return pa.Table.from_pylist(rows, schema=pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("pairs", pa.bool_()), ("train", pa.binary()), ("total", pa.binary()), ("train_words", pa.int64()), ("all_words", pa.int64())]))
 
 
-def _answered(block: _Block, replies: pa.Table, pairs: bool, shards: int, parts: tuple[str, ...]) -> np.ndarray:
+def _answered(block: _Block, replies: pa.Table, pairs: bool, shards: int, counts: str) -> np.ndarray:
     """Counts for the block's words or pairs, in the block's own order."""
     rows = replies.filter(replies.column("pairs") if pairs else pa.compute.invert(replies.column("pairs"))).sort_by("shard")
-    found = sum(np.concatenate([np.frombuffer(x, np.uint32) for x in rows.column(c).to_pylist()]).astype(np.int64) for c in parts)
+    found = np.concatenate([_unpack(x) for x in rows.column(counts).to_pylist()])
     out = np.empty(len(found), np.int64)
     out[_dealt(block.keys(pairs), shards)[0]] = found
     return out
 
 
-def _estimates(block: _Block, replies: pa.Table, shards: int, parts: tuple[str, ...], tokens: int, distinct: int):
+def _estimates(block: _Block, replies: pa.Table, shards: int, counts: str, tokens: int, distinct: int):
     """Of every token: its count, its smoothed unigram probability, its context's bucket and the ratio of the pair estimate to it."""
-    single, double = (_answered(block, replies, x, shards, parts) for x in (False, True))
+    single, double = (_answered(block, replies, x, shards, counts) for x in (False, True))
     count, context = single[block.codes], single[block.contexts]
     base = (count + 0.5) / (tokens + 0.5 * (distinct + 1))
     ratio = double[block.pair_of] / np.maximum(context, 1) / base
@@ -178,7 +188,7 @@ def _tuning_histogram(shards: int, tokens: int, distinct: int):
     def run(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         cells = np.zeros(CONTEXTS * RATIO_CELLS, np.int64)
         for row in blocks.to_pylist():
-            _, _, bucket, ratio = _estimates(_Block(row), replies, shards, ("train",), tokens, distinct)
+            _, _, bucket, ratio = _estimates(_Block(row), replies, shards, "train", tokens, distinct)
             with np.errstate(divide="ignore"):
                 cell = np.clip(np.rint((np.log(ratio) + RATIO_REACH) * RATIO_STEP), 0, RATIO_CELLS - 1).astype(np.int64)
             cells += np.bincount(bucket * RATIO_CELLS + cell, minlength=len(cells))
@@ -213,8 +223,8 @@ def _scores(shards: int, tokens: int, distinct: int, weights: np.ndarray):
         out = []
         for row in blocks.to_pylist():
             block = _Block(row)
-            count, base, bucket, ratio = _estimates(block, replies, shards, ("train", "tune"), tokens, distinct)
-            weight = np.where(ratio > 0, weights[bucket], np.where(bucket > 0, weights[bucket], 0.0))
+            count, base, bucket, ratio = _estimates(block, replies, shards, "total", tokens, distinct)
+            weight = weights[bucket]
             begins = block.ends - block.lengths
             add = lambda x: np.add.reduceat(x, begins)
             low = np.log10(base)
