@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import stage
+from tessera.session import broadcast_if_small
 
-CHUNK = 50_000
+CHUNK = 2_000
 MOST_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
-DECIDED = "unit long, source string, size long, share double"
 
 
 def word_count(text: str) -> F.Column:
@@ -93,26 +93,25 @@ def _decide(last: bool):
         units = units.sort_values(["size", "unit"], ascending=[False, True], kind="stable")
         size = units["size"].to_numpy()
         share = flight(units["share"].to_numpy(), size, np.random.default_rng([len(units), int(size.sum())]))
-        return units.assign(share=land(share, size) if last else share)[["unit", "source", "size", "share"]]
+        return units.assign(share=land(share, size) if last else share)
 
     return run
 
 
 def balanced_sample(units: DataFrame, largest: int, chunk: int = CHUNK) -> DataFrame:
-    """``units`` ``(unit, source, size, share)`` with every ``share`` turned into 0 or 1, balanced within each source.
+    """``units`` with every ``share`` turned into 0 or 1, balanced within each source.
 
-    ``largest`` is the number of units of the largest source; it says how often leftovers have to be gathered.
+    ``units`` has ``(unit, source, size, share, n)`` and any other columns; ``n`` is the number of the source's
+    units and ``largest`` the largest ``n``.  They say into how many chunks to cut, and how often leftovers have to be gathered.
     """
-    done = []
+    done, n = [], F.col("n")
     while largest > chunk:
-        counts = units.groupBy("source").count().select(F.col("source").alias("s"), F.ceil(F.col("count") / chunk).alias("chunks"))
-        dealt = units.join(F.broadcast(counts) if counts.count() <= 100_000 else counts, F.col("source").eqNullSafe(F.col("s")))
-        dealt = dealt.withColumn("part", F.pmod(F.xxhash64("unit"), F.col("chunks")))
-        units = stage(dealt.select("unit", "source", "size", "share", "part").groupBy("source", "part").applyInPandas(_decide(False), DECIDED), "mix")
+        part = F.pmod(F.xxhash64("unit"), F.ceil(n / chunk))
+        units = stage(units.groupBy("source", part.alias("part")).applyInPandas(_decide(False), units.schema), "mix")
         done.append(units.where("share IN (0, 1)"))
         units = units.where("share NOT IN (0, 1)")
-        largest = 3 * (largest // chunk + 1)
-    sample = units.groupBy("source").applyInPandas(_decide(True), DECIDED)
+        n, largest = 2 * F.ceil(n / chunk), 2 * -(-largest // chunk)  # each chunk leaves two at most
+    sample = units.groupBy("source").applyInPandas(_decide(True), units.schema)
     for part in done:
         sample = sample.union(part)
     return sample
@@ -128,10 +127,7 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most:
     """
     targets = stage(source_targets(sized, weights, most), "mix-targets")
     rate = F.least(F.lit(float(most)), F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    rates = targets.select(F.col("source").alias("s"), "source_size", "target", rate.alias("rate"))
-    rates = F.broadcast(rates) if targets.count() <= 100_000 else rates
-    same = F.col("source").eqNullSafe(F.col("s"))
-    units = sized.join(rates, same).select("unit", "source", "size", (F.col("rate") - F.floor("rate")).alias("share"))
+    rates = targets.select(F.col("source").alias("s"), "source_size", "target", "n", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("share"))
+    units = sized.join(broadcast_if_small(rates, 100_000), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     largest = targets.agg(F.max("n")).first()[0] or 0
-    repeats = (F.floor("rate") + F.col("share")).cast("long")
-    return balanced_sample(units, largest).join(rates, same).select("unit", "source", "size", "source_size", "target", repeats.alias("repeats"))
+    return balanced_sample(units, largest).select("unit", "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("long").alias("repeats"))

@@ -52,7 +52,7 @@ def test_flight_respects_probabilities():
     assert mean == pytest.approx(share, abs=0.12)
 
 
-@pytest.mark.parametrize("chunk", [60, 50_000])
+@pytest.mark.parametrize("chunk", [5, 60, 50_000])
 def test_sources_meet_their_targets(spark, monkeypatch, chunk):
     monkeypatch.setattr(mixing.balanced_sample, "__defaults__", (chunk,))
     table, rows = units(spark)
