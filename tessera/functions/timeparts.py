@@ -36,7 +36,7 @@ def strip_ws(col: Column) -> Column:
 
 
 def _shape(patterns) -> str:
-    return "^(?:" + "|".join(PATTERN_SHAPES[p] for p in patterns) + ")$"
+    return "^(?:" + "|".join(PATTERN_SHAPES[p] for p in patterns) + r")\z"
 
 
 def bind(value: Column, body) -> Column:
@@ -61,7 +61,8 @@ def _assemble(text: Column, parts: Column) -> Column:
     month = F.when(year_first, at(1)).otherwise(at(0))
     day = F.when(year_first, at(2)).otherwise(at(1))
     second = F.coalesce(at(5), F.lit(0)).cast("decimal(8,6)")
-    return F.try_make_timestamp_ntz(year, month, day, at(3), at(4), second)
+    # A second of 60 would roll over into the next minute.
+    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, at(3), at(4), second))
 
 
 def _parse_text(text: Column, patterns) -> Column:
@@ -89,7 +90,7 @@ def matched_pattern(col: Column, patterns=PICKUP_PATTERNS, strip: bool = True) -
         parsed = _parse_text(t, patterns)
         expr = None
         for p in patterns:
-            hit = t.rlike("^" + PATTERN_SHAPES[p] + "$")
+            hit = t.rlike("^" + PATTERN_SHAPES[p] + r"\z")
             expr = F.when(hit, F.lit(p)) if expr is None else expr.when(hit, F.lit(p))
         return F.when(parsed.isNotNull(), expr)
 

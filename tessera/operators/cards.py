@@ -146,6 +146,18 @@ def apply_zscore(df: DataFrame, stats: dict[str, tuple[float, float]], columns=C
     return df.select(*rest, *out)
 
 
+def raw_terms(terms: dict[str, float], scales: dict[str, float | None], means: dict[str, float] | None = None) -> dict[str, float]:
+    """Terms for raw columns that give the same margins as ``terms`` give for columns less ``means`` and divided by ``scales``.
+
+    A column without a usable scale was 0 in training and gets the coefficient 0.
+    """
+    out = {"intercept": terms.get("intercept", 0.0)}
+    for c, scale in scales.items():
+        out[c] = terms[c] / scale if scale and scale == scale else 0.0
+        out["intercept"] -= out[c] * (means or {}).get(c, 0.0)
+    return out
+
+
 def class_counts(df: DataFrame, label: str = "Class") -> tuple[int, int]:
     """(negatives, positives) from one aggregate."""
     row = df.agg(

@@ -128,7 +128,7 @@ def auc_binned(df: DataFrame, score: str, label: str = "Class", by=(), num_bins:
     upto = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
     order = Window.partitionBy(*by).orderBy("_chunk")
     curve = chunks.withColumn("tp", F.sum("pos").over(upto)).withColumn("fp", F.sum("neg").over(upto))
-    curve = curve.withColumn("tpr", F.col("tp") / F.col("P")).withColumn("fpr", F.col("fp") / F.col("N"))
+    curve = curve.withColumn("tpr", F.try_divide("tp", "P")).withColumn("fpr", F.try_divide("fp", "N"))
     curve = curve.withColumn("_ptpr", F.coalesce(F.lag("tpr").over(order), F.lit(0.0))).withColumn(
         "_pfpr", F.coalesce(F.lag("fpr").over(order), F.lit(0.0))
     )

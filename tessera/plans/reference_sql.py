@@ -474,7 +474,7 @@ _NUMS = ["vendor_id", "passenger_count", "pickup_longitude", "pickup_latitude",
 
 def _fields(x: str) -> str:
     return (
-        f"list_transform(regexp_extract_all({x}, '(?:^|,)(\"(?:[^\"]|\"\")*(?:\"|$)|[^,]*)', 1), "
+        f"list_transform(regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*(?:\"|$)|[^,]*)', 1), "
         "lambda f: CASE WHEN starts_with(f, '\"') THEN replace(CASE WHEN length(f) >= 2 AND ends_with(f, '\"') "
         "THEN substr(f, 2, length(f) - 2) ELSE substr(f, 2) END, '\"\"', '\"') ELSE f END)"
     )
@@ -482,7 +482,7 @@ def _fields(x: str) -> str:
 
 def _num(t: str) -> str:
     s = _strip(t)
-    return (f"CASE WHEN regexp_full_match({s}, '[+-]?((\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?|(?i:nan|inf|infinity))') "
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?((\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?|(?i:nan|inf))') "
             f"THEN TRY_CAST({s} AS DOUBLE) END")
 
 

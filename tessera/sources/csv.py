@@ -60,7 +60,12 @@ def read_csv_positional(spark: SparkSession, path: str, fields, n_columns: int |
 
 def cast_strict(df: DataFrame, columns) -> DataFrame:
     """Fields as doubles; an empty or unparsable field fails the job (ANSI cast)."""
-    out = [F.trim(F.col(c)).cast("double").alias(c) if c in columns else F.col(c) for c in df.columns]
+
+    def number(c: str):
+        missing = F.raise_error(F.lit(f"column {c} has an empty field")).cast("double")
+        return F.coalesce(F.trim(F.col(c)).cast("double"), missing).alias(c)
+
+    out = [number(c) if c in columns else F.col(c) for c in df.columns]
     return df.select(*out)
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.session import job_dir
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
@@ -15,9 +20,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "e
 
 
 def write_submission(df: DataFrame, path: str, id_col: str = "id", value_col: str = "y_pred",
-                     single_file: bool = True) -> None:
-    """``id,y_pred`` CSV with a header; fails if ``path`` already exists."""
-    write_csv(df.select(id_col, value_col), path, single_file=single_file, mode="errorifexists")
+                     single_file: bool = False, mode: str = "errorifexists") -> None:
+    """``id,y_pred`` CSV with a header, one file per partition unless ``single_file``."""
+    write_csv(df.select(id_col, value_col), path, single_file=single_file, mode=mode)
 
 
 def metric_lines(spark: SparkSession, pairs) -> DataFrame:
@@ -39,10 +44,27 @@ def read_report(spark: SparkSession, path: str) -> list[str]:
 def store_model(df: DataFrame, root: str) -> str:
     """Write a model table (coefficients or tree nodes) to a new folder under ``root``; returns its path.
 
-    Every call writes a fresh folder, so a stored model is never replaced.
+    Every call writes a fresh folder, so a stored model is never replaced; ``load_model`` finds the newest.
     """
-    import uuid
-
     path = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.coalesce(1).write.parquet(path)
+    df.withColumn("stored_at", F.current_timestamp()).coalesce(1).write.parquet(path)
     return path
+
+
+def load_model(spark: SparkSession, root: str) -> DataFrame:
+    """The model table most recently stored under ``root``, in the form that scoring reads."""
+    stored = spark.read.parquet(f"{root.rstrip('/')}/*")
+    newest = stored.agg(F.max("stored_at")).first()[0]
+    return stored.where(F.col("stored_at") == F.lit(newest)).drop("stored_at")
+
+
+def stored_table(df: DataFrame, root: str) -> DataFrame:
+    """``df`` written to a new folder under ``root`` and read back, so that later steps do not compute it again."""
+    path = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_output(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A new output folder for one run of ``job`` under the shared folder."""
+    return f"{job_dir(spark, job, data_dir)}/output/{uuid.uuid4().hex}"

@@ -41,13 +41,13 @@ def _scored(df: DataFrame, terms: dict[str, float]) -> DataFrame:
 
 
 def start_txn_scoring(spark: SparkSession, data_dir: str, terms: dict[str, float], output_path: str,
-                      checkpoint: str, arrival_disorder: str = "1 hour", available_now: bool = True,
+                      checkpoint: str, arrival_disorder: str = MAX_LATENESS, available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score the card feed in arrival order, emitting every ``txn_id`` once.
+    """Score the card feed, emitting every ``txn_id`` once.
 
-    Re-deliveries are identical rows, so a copy is dropped while its first
-    delivery is within ``arrival_disorder`` of the newest arrival seen; the
-    deduplication state is bounded by that window.
+    Files may hold rows in any order of arrival as long as none arrived more than
+    ``arrival_disorder`` before the newest one seen; later rows would be dropped.  Re-deliveries are
+    identical rows, and the deduplication state is bounded by that window.
     """
     feed = stream_table(spark, data_dir, "card_txn", max_files_per_trigger)
     feed = feed.withColumn("_arrival", ntz_to_instant(F.col("arrived_at")))

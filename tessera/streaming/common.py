@@ -66,7 +66,10 @@ def read_batches(spark: SparkSession, root: str, keys: list[str], upto: int | No
     """
     try:
         df = spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        # No folder yet, or one to which only empty batches were written.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     if BATCH_COL not in df.columns:
         return None

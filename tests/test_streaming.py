@@ -59,3 +59,12 @@ def test_duration_stats_count_each_trip_once(spark, data_root, scratch):
         trips.start_duration_stats(spark, scratch, f"{scratch}/stats", f"{scratch}/ck").awaitTermination()
     got = trips.current_duration_stats(spark, f"{scratch}/stats")
     assert compare(got, duck(src), REFERENCE_SQL["stream_trip_duration_stats"]) == []
+
+
+def test_scoring_keeps_rows_that_are_stored_out_of_arrival_order(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    for i, part in enumerate(_write_slices(spark, src, scratch, "card_txn", ["Time", "txn_id"]), start=1):
+        _append(part, scratch, "card_txn", i)
+    terms = logit_terms(read_table(spark, src, "logit_models"), [1])[1]
+    cards.start_txn_scoring(spark, scratch, terms, f"{scratch}/scored", f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
+    assert compare(spark.read.parquet(f"{scratch}/scored"), duck(src), REFERENCE_SQL["stream_txn_scoring"]) == []
