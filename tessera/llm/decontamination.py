@@ -237,7 +237,8 @@ def split_items(items: DataFrame, id_column: str = "item_id", text_column: str =
     text = F.col(text_column)
     last = F.regexp_extract(text, r"(?s)^.*[.!?\n]\s*((?:[^\s.!?]+\s+){%d,}[^\s.!?]+[.!?]?\s*)$" % (SHINGLE_WORDS - 1), 1)
     answer = F.when(F.length(last) < F.length(text), last).otherwise("")
-    return items.select(F.col(id_column).cast("long").alias("item_id"), F.expr("1").alias("one"), text.alias("whole"), answer.alias("answer")).select("item_id", F.substring("whole", F.lit(1), F.length("whole") - F.length("answer")).alias("question"), "answer")
+    question = F.substring(text, F.lit(1), F.length(text) - F.length(answer))
+    return items.select(F.col(id_column).cast("long").alias("item_id"), question.alias("question"), answer.alias("answer"))
 
 
 def _indexes(items: DataFrame) -> Iterator[Index]:
