@@ -227,56 +227,30 @@ def trip_equal_width_thresholds(spark: SparkSession, data_dir: str, num_bins: in
     ).select("feature", "feature_index", "k", ewtree.threshold_expr(F.col("min_value"), F.col("step"), F.col("k")).alias("threshold"))
 
 
-def _root_candidates(spark: SparkSession, data_dir: str, num_bins: int = 16):
-    features = list(GRID_FEATURES)
-    df = grid_features(_trips(spark, data_dir)).withColumn("node", F.lit(1).cast("bigint"))
-    stats = ewtree.node_statistics(df, features, "label")
-    bounds = ewtree.bounds_table(stats, features, num_bins)
-    hist = ewtree.histogram(df, features, "label", bounds, num_bins, n_nodes=1)
-    return ewtree.candidates(hist, bounds, stats, features, num_bins), stats
-
-
-def _feature_name(col):
-    expr = F.lit(None).cast("string")
-    for i, f in reversed(list(enumerate(GRID_FEATURES))):
-        expr = F.when(col == i, F.lit(f)).otherwise(expr)
-    return expr
-
-
 def trip_split_candidates(spark: SparkSession, data_dir: str, num_bins: int = 16) -> DataFrame:
     """Left/right moments and total SSE of every equal-width root split."""
-    cands, _ = _root_candidates(spark, data_dir, num_bins)
-    return cands.select(
-        _feature_name(F.col("feature_index")).alias("feature"),
-        F.col("feature_index").cast("int"),
-        "k",
-        "threshold",
-        F.col("left_n").cast("bigint"),
-        F.col("left_sum").cast("bigint"),
-        F.col("left_sum2").cast("bigint"),
-        F.col("right_n").cast("bigint"),
-        F.col("right_sum").cast("bigint"),
-        F.col("right_sum2").cast("bigint"),
-        "sse",
+    _, found = ewtree.root_split_candidates(grid_features(_trips(spark, data_dir)), list(GRID_FEATURES), "label", num_bins)
+    return spark.createDataFrame(
+        [(GRID_FEATURES[c.feature_index], c.feature_index, c.k, c.threshold, *map(int, c.left), *map(int, c.right), c.sse)
+         for c in found],
+        "feature string, feature_index int, k int, threshold double, left_n bigint, left_sum bigint, left_sum2 bigint, "
+        "right_n bigint, right_sum bigint, right_sum2 bigint, sse double",
     )
 
 
 def trip_best_root_split(spark: SparkSession, data_dir: str, min_samples: int = 400, num_bins: int = 16) -> DataFrame:
     """The best equal-width root split with at least ``min_samples`` trips per side."""
-    cands, stats = _root_candidates(spark, data_dir, num_bins)
-    big = stats.filter(F.col("n") >= 2 * min_samples)
-    best = ewtree.best_splits(cands, big, min_samples)
-    return best.select(
-        _feature_name(F.col("feature_index")).alias("feature"),
-        F.col("feature_index").cast("int"),
-        F.col("k").cast("int"),
-        "threshold",
-        F.col("left_n").cast("bigint"),
-        F.col("right_n").cast("bigint"),
-        (F.col("left_sum").cast("double") / F.col("left_n")).alias("left_mean"),
-        (F.col("right_sum").cast("double") / F.col("right_n")).alias("right_mean"),
-        "parent_sse",
-        "sse",
+    stats, found = ewtree.root_split_candidates(grid_features(_trips(spark, data_dir)), list(GRID_FEATURES), "label", num_bins)
+    best = ewtree.best_split(stats, found, min_samples) if stats else None
+    rows = []
+    if best:
+        (left_n, left_sum, _), (right_n, right_sum, _) = best.left, best.right
+        rows = [(GRID_FEATURES[best.feature_index], best.feature_index, best.k, best.threshold, left_n, right_n,
+                 float(left_sum) / left_n, float(right_sum) / right_n, ewtree.squared_error(stats["n"], stats["s"], stats["s2"]), best.sse)]
+    return spark.createDataFrame(
+        rows,
+        "feature string, feature_index int, k int, threshold double, left_n bigint, right_n bigint, left_mean double, "
+        "right_mean double, parent_sse double, sse double",
     )
 
 
