@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import softplus
-from tessera.operators.ranking import sums_below
+from tessera.operators.ranking import in_ranges, sums_below
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -67,7 +67,7 @@ def score_counts(df: DataFrame, score: str, label: str = "Class", by=()) -> Data
 def roc_points(df: DataFrame, score: str, label: str = "Class", by=()) -> DataFrame:
     """Per group and distinct score ``v``: pos, neg, and the counts strictly below ``v``,
     plus group totals ``P`` and ``N``."""
-    counts = score_counts(df, score, label, by)
+    counts = in_ranges(score_counts(df, score, label, by), list(by), score)
     below = sums_below(counts, list(by), score, ["pos", "neg"])
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return _attach(below, totals, by)
@@ -117,6 +117,7 @@ def auc_binned(df: DataFrame, score: str, label: str = "Class", by=(), num_bins:
     trapezoids.  ``points`` counts the origin and every chunk point.
     """
     counts = score_counts(df, score, label, by).withColumn("_neg_score", -F.col(score)).withColumn("_one", F.lit(1))
+    counts = in_ranges(counts, list(by), "_neg_score")
     ranked = sums_below(counts, list(by), "_neg_score", ["_one"])
     sizes = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     joined = _attach(ranked, sizes, by)

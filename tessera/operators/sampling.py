@@ -2,9 +2,8 @@
 
 Every split is a pure function of a row's key through the keyed MD5 hash, so
 it does not depend on partitioning, task order or re-execution.  The exact-size
-stratified split ranks rows by hash inside each class; the rank is computed
-with hash-prefix buckets (uniform by construction) so no single task has to
-order a whole class.
+stratified split takes each class's rows up to a cut-off hash, which is found from
+counts per hash prefix, so no task has to order a whole class.
 """
 
 from __future__ import annotations
@@ -61,51 +60,53 @@ def class_test_quotas(counts: dict[int, int], test_share: float = 0.2) -> dict[i
     return quotas
 
 
-def hash_rank_within(df: DataFrame, group: str, order_hash: str, tie: str, prefix_bits: int = 10) -> DataFrame:
-    """1-based rank of each row within ``group`` ordered by (``order_hash``, ``tie``).
+def _in_order(df: DataFrame, key: str, seed: str) -> Column:
+    """What rows are ranked by: their keyed hash, then the key."""
+    return F.struct(keyed_hash(seed, F.col(key)).alias("hash"), F.col(key).alias("key"))
 
-    ``order_hash`` must be a uniform 32-bit hash.  Rows are bucketed by its top
-    ``prefix_bits`` bits; bucket sizes per group (a small table) give exact
-    offsets, and rows are ranked inside their (group, bucket) only.  A group
-    holding most of the rows is therefore spread over ``2**prefix_bits`` tasks.
-    """
-    shift = 32 - prefix_bits
-    with_bucket = df.withColumn("_hb", F.shiftright(F.col(order_hash), shift))
-    sizes = with_bucket.groupBy(group, "_hb").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_n").over(
-            Window.partitionBy(group).orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select(group, "_hb", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(group, "_hb").orderBy(order_hash, tie)
-    return (
-        with_bucket.join(offsets, [group, "_hb"])
-        .withColumn("rank", F.col("_offset") + F.row_number().over(local))
-        .drop("_hb", "_offset")
-    )
 
+def class_cut_offs(df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: str = SPLIT_SEED,
+                   prefix_bits: int = 14) -> tuple[dict, dict]:
+    """Test rows per class, and each class's last test row as ``(hash, key)``.
 
-def stratified_split(
-    df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: str = SPLIT_SEED,
-    counts: dict | None = None,
-) -> DataFrame:
+    Rows are counted by class and hash prefix (at most ``2**prefix_bits`` counts per class, whatever the
+    size of the data).  The counts tell in which prefix a class reaches its quota; only the rows
+    of that prefix are then put in order.
+    """
+    order = _in_order(df, key, seed)
+    rows = df.select(F.col(label).alias("class"), order.alias("at")).withColumn("prefix", F.shiftright("at.hash", 32 - prefix_bits))
+    sizes: dict = {}
+    for r in rows.groupBy("class", "prefix").count().collect():
+        sizes.setdefault(r["class"], {})[r["prefix"]] = r["count"]
+    quotas = class_test_quotas({c: sum(own.values()) for c, own in sizes.items()}, test_share)
+    edges = []
+    for c, own in sizes.items():
+        left = quotas[c]
+        for prefix, n in sorted(own.items()):
+            if 0 < left <= n:
+                edges.append((c, prefix, left))
+            left -= n
+    if not edges:
+        return quotas, {}
+    edge = F.broadcast(df.sparkSession.createDataFrame(edges, f"class {df.schema[label].dataType.simpleString()}, prefix bigint, place bigint"))
+    place = F.row_number().over(Window.partitionBy("class").orderBy("at"))
+    last = rows.join(edge, ["class", "prefix"]).withColumn("found", place).where("found = place").collect()
+    return quotas, {r["class"]: (r["at"]["hash"], r["at"]["key"]) for r in last}
+
+
+def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: str = SPLIT_SEED) -> DataFrame:
     """Exact-size split keeping class shares (see :func:`class_test_quotas`).
 
     Within a class the test rows are those with the smallest ``h(seed, key)``,
-    ties to the smaller key.  Adds ``split``.  The class counts (one number
-    per class) are aggregated here unless ``counts`` passes them in.
+    ties to the smaller key.  Adds ``split``, which each row gets by comparison with its class's
+    cut-off, without a shuffle.  ``df`` is read three times, twice for ``label`` and ``key`` only.
     """
-    if counts is None:
-        counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    quotas = class_test_quotas(counts, test_share)
-    quota_col = F.lit(0)
-    for c, q in quotas.items():
-        quota_col = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota_col)
-    ranked = hash_rank_within(df.withColumn("_h", keyed_hash(seed, F.col(key))), label, "_h", key)
-    return ranked.withColumn(
-        "split", F.when(F.col("rank") <= quota_col, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "rank")
+    _, cut_offs = class_cut_offs(df, label, key, test_share, seed)
+    at, is_test = _in_order(df, key, seed), F.lit(False)
+    for c, (last_hash, last_key) in cut_offs.items():
+        last = F.struct(F.lit(last_hash).cast("bigint").alias("hash"), F.lit(last_key).cast(df.schema[key].dataType).alias("key"))
+        is_test = is_test | ((F.col(label) == F.lit(c)) & (at <= last))
+    return df.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def minibatch_assignment(train: DataFrame, key: str, n_train: int, epochs: int = 10, batch_size: int = 1024,

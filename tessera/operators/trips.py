@@ -28,7 +28,8 @@ from tessera.functions import (
     hour_of_day,
     with_pickup_time,
 )
-from tessera.session import broadcast_if_small
+from tessera.session import broadcast_if_small, job_dir
+from tessera.sources.sinks import stored_table
 
 BASE_FEATURES = (
     "vendor_id",
@@ -46,6 +47,9 @@ BASIC_FEATURES = BASE_FEATURES + ("hour", "flag")
 
 RECIPE_FEATURES = {"grid": GRID_FEATURES, "geo": GEO_FEATURES, "basic": BASIC_FEATURES}
 
+# What the recipes read of a trip beside its id.
+RECIPE_COLUMNS = BASE_FEATURES + ("pickup_datetime", "store_and_fwd_flag", "trip_duration")
+
 # Largest flag-index table (distinct stored flag texts) joined by broadcast.  The join key is
 # heavily skewed (almost every trip has the same flag), so a shuffled join would put most trips
 # in one task; beyond this size the planner's join with adaptive skew handling is used.
@@ -56,9 +60,12 @@ GEO_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm")
 BASIC_PATTERNS = ("yyyy-M-d H:m:s",)
 
 
-def distinct_trips(trips: DataFrame) -> DataFrame:
-    """Identical repeated rows count once (hash-aggregated, map-side first)."""
-    return trips.distinct()
+def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
+    """``id`` and ``columns`` of every trip, once each.
+
+    An id repeats only as a copy of its row, so only the columns that a job needs are read and shuffled.
+    """
+    return trips.select("id", *columns).distinct()
 
 
 def is_finite(col: Column) -> Column:
@@ -125,7 +132,8 @@ def grid_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names extra source columns to carry along (e.g. ``pickup_zone``).
     """
-    df = with_grid_parts(distinct_trips(trips)).filter(F.col("reject_reason").isNull())
+    stored = [c for c in keep if c in trips.columns]
+    df = with_grid_parts(distinct_trips(trips, *RECIPE_COLUMNS, *stored)).filter(F.col("reject_reason").isNull())
     return df.select(
         "id",
         *_base_doubles(),
@@ -138,18 +146,16 @@ def grid_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def flag_index_table(trips: DataFrame, distinct: bool = False) -> DataFrame:
+def flag_index_table(trips: DataFrame) -> DataFrame:
     """Frequency rank of each stored flag value over distinct trips.
 
     One row per value as stored (NULL is its own group): ``flag_value``,
     ``trips`` and ``flag_index`` (0.0 for the most frequent non-NULL value,
     ties in ascending binary text order; NULL gets NULL).  The ranking window
     runs over the aggregated value table, whose size is the number of
-    distinct flag texts, not the number of trips.  ``distinct`` says the
-    input rows are already distinct.
+    distinct flag texts, not the number of trips.
     """
-    rows = trips if distinct else distinct_trips(trips)
-    counts = rows.groupBy(F.col("store_and_fwd_flag").alias("flag_value")).agg(
+    counts = distinct_trips(trips, "store_and_fwd_flag").groupBy(F.col("store_and_fwd_flag").alias("flag_value")).agg(
         F.count(F.lit(1)).alias("trips")
     )
     rank_window = Window.orderBy(F.col("trips").desc(), F.col("flag_value").cast("binary").asc())
@@ -160,20 +166,21 @@ def flag_index_table(trips: DataFrame, distinct: bool = False) -> DataFrame:
     return ranked.unionByName(nulls)
 
 
-def geo_features(trips: DataFrame, keep: tuple[str, ...] = (), flags: DataFrame | None = None,
-                 distinct: bool = False) -> DataFrame:
+def stored_flag_index(trips: DataFrame) -> DataFrame:
+    """:func:`flag_index_table`, computed once and kept in the shared folder."""
+    return stored_table(flag_index_table(trips), job_dir(trips.sparkSession, "flag_index"))
+
+
+def geo_features(trips: DataFrame, keep: tuple[str, ...] = (), flags: DataFrame | None = None) -> DataFrame:
     """Nine-feature rows of the structured tree job from distinct trips.
 
-    ``flags`` may pass a precomputed :func:`flag_index_table`; ``distinct``
-    says ``trips`` is already deduplicated.
+    ``flags`` may pass a :func:`stored_flag_index` made earlier.
     """
-    distinct_rows = trips if distinct else distinct_trips(trips)
-    table = flags if flags is not None else flag_index_table(distinct_rows, distinct=True)
-    table = broadcast_if_small(table, MAX_FLAG_BROADCAST)
-    index = table.select(
+    table = flags if flags is not None else stored_flag_index(trips)
+    index = broadcast_if_small(table, MAX_FLAG_BROADCAST).select(
         F.col("flag_value").alias("store_and_fwd_flag"), "flag_index"
     )
-    df = with_pickup_time(distinct_rows, "pickup_datetime", "pickup_ts", GEO_PATTERNS)
+    df = with_pickup_time(distinct_trips(trips, *RECIPE_COLUMNS, *keep), "pickup_datetime", "pickup_ts", GEO_PATTERNS)
     required = F.col("pickup_ts").isNotNull() & F.col("store_and_fwd_flag").isNotNull() & F.col(
         "trip_duration"
     ).isNotNull()
@@ -193,7 +200,8 @@ def geo_features(trips: DataFrame, keep: tuple[str, ...] = (), flags: DataFrame
 
 def basic_features(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eight-feature rows of the basic tree job; malformed rows are dropped."""
-    df = with_pickup_time(distinct_trips(trips), "pickup_datetime", "pickup_ts", BASIC_PATTERNS, strip=False)
+    rows = distinct_trips(trips, *RECIPE_COLUMNS, *keep)
+    df = with_pickup_time(rows, "pickup_datetime", "pickup_ts", BASIC_PATTERNS, strip=False)
     required = F.col("pickup_ts").isNotNull() & F.col("trip_duration").isNotNull()
     for c in BASE_FEATURES:
         required = required & F.col(c).isNotNull()

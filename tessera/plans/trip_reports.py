@@ -26,6 +26,7 @@ from tessera.operators.sampling import holdout_split
 from tessera.operators.trips import (
     COORDINATES,
     GRID_FEATURES,
+    RECIPE_COLUMNS,
     basic_features,
     distinct_trips,
     flag_index_table,
@@ -44,7 +45,7 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed pickup time, hour, weekday and the matching text pattern per trip."""
-    df = with_pickup_time(distinct_trips(_trips(spark, data_dir)), "pickup_datetime", "pickup_ts",
+    df = with_pickup_time(distinct_trips(_trips(spark, data_dir), "pickup_datetime"), "pickup_datetime", "pickup_ts",
                           pattern_out="pattern")
     ts = F.col("pickup_ts")
     return df.select("id", ts, hour_of_day(ts).alias("hour"), day_of_week(ts).alias("weekday"), "pattern")
@@ -52,7 +53,7 @@ def pickup_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup-to-dropoff great-circle distance under both trip-job settings."""
-    df = distinct_trips(_trips(spark, data_dir))
+    df = distinct_trips(_trips(spark, data_dir), *COORDINATES)
     args = [F.col("pickup_latitude"), F.col("pickup_longitude"), F.col("dropoff_latitude"), F.col("dropoff_longitude")]
     return df.select(
         "id",
@@ -91,7 +92,7 @@ def trip_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_malformed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips the grid recipe rejects, with the first reason."""
-    df = with_grid_parts(distinct_trips(_trips(spark, data_dir)))
+    df = with_grid_parts(distinct_trips(_trips(spark, data_dir), *RECIPE_COLUMNS))
     return df.filter(F.col("reject_reason").isNotNull()).select("id", F.col("reject_reason").alias("reason"))
 
 
@@ -123,7 +124,7 @@ def trip_zone_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     Trips are aggregated per zone before the join, so the hot airport zone
     costs one row per partition and the join sees at most one row per zone.
     """
-    per_zone = distinct_trips(_trips(spark, data_dir)).groupBy("pickup_zone").agg(
+    per_zone = distinct_trips(_trips(spark, data_dir), "pickup_zone", "trip_duration").groupBy("pickup_zone").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("trip_duration").alias("mean_duration")
     )
     zones = read_table(spark, data_dir, "trip_zones").select("zone_id", "borough", "zone_name")

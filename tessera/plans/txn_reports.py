@@ -23,6 +23,8 @@ from tessera.operators.sampling import (
     minibatch_assignment,
     stratified_split,
 )
+from tessera.session import job_dir
+from tessera.sources.sinks import stored_table
 from tessera.sources.tables import CARD_FEATURES, CARD_TXN_COLUMNS, read_table
 
 # Start of the two-day card window; ``Time`` counts seconds from here.
@@ -71,7 +73,7 @@ def txn_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-size 80/20 split that keeps each class's share."""
-    df = distinct_txn(spark, data_dir).select("txn_id", "Class")
+    df = stored_table(distinct_txn(spark, data_dir).select("txn_id", "Class"), job_dir(spark, "txn_stratified_split", data_dir))
     return stratified_split(df, "Class", "txn_id").select("txn_id", "Class", "split")
 
 
@@ -91,11 +93,8 @@ def txn_unit_variance_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card features z-scored with statistics of the stratified training side."""
-    df = distinct_txn(spark, data_dir)
-    split = stratified_split(df.select("txn_id", "Class"), "Class", "txn_id").select("txn_id", "split")
-    joined = df.select("txn_id", *CARD_FEATURES).join(split, "txn_id")
-    stats = zscore_stats(joined.filter(F.col("split") == "train"))
-    return apply_zscore(joined.select("txn_id", "split", *CARD_FEATURES), stats)
+    split = stratified_split(distinct_txn(spark, data_dir), "Class", "txn_id").select("txn_id", "split", *CARD_FEATURES)
+    return apply_zscore(split, zscore_stats(split.filter(F.col("split") == "train")))
 
 
 def txn_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
