@@ -62,6 +62,7 @@ def read_batches(spark: SparkSession, root: str, keys: list[str], upto: int | No
                  before: int | None = None) -> DataFrame | None:
     """Rows of a changelog, one per (key, batch id); ``None`` if nothing was written yet.
 
+    Without ``keys`` the rows of replayed batches repeat, for readers to which that makes no difference.
     ``upto`` keeps batches ``<= upto`` and ``before`` batches ``< before``.
     """
     try:
@@ -77,7 +78,7 @@ def read_batches(spark: SparkSession, root: str, keys: list[str], upto: int | No
         df = df.filter(F.col(BATCH_COL) <= upto)
     if before is not None:
         df = df.filter(F.col(BATCH_COL) < before)
-    return df.dropDuplicates([*keys, BATCH_COL])
+    return df.dropDuplicates([*keys, BATCH_COL]) if keys else df
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -7,10 +7,11 @@ header) governs all of them, so every batch:
 2. classifies its lines whose upload header is known, plus earlier lines that
    were waiting for a header that arrived in this batch; lines still without
    a header wait in the ``pending`` changelog;
-3. appends accepted lines and quarantined lines (with their reason);
-4. merges accepted lines into the request table: for the ids it touches it
-   writes the newer of the current and the incoming version, so the table
-   never goes back to an older version and only touched ids are rewritten.
+3. appends accepted lines and quarantined lines (with their reason).
+
+The request table is the newest accepted version of each id.  The newest of all does not depend on the order
+in which versions come, so it is worked out when the table is read, and a batch never reads what
+earlier batches accepted.
 
 All outputs are changelogs keyed by batch id (see :mod:`tessera.streaming.common`),
 so a batch replayed after a restart neither loses nor repeats anything.
@@ -25,14 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.session import job_dir
 from tessera.sources.tables import UPLOAD_LINE_COLUMNS
 from tessera.sources.uploads import (
-    REQUEST_COLUMNS,
     accepted_requests,
     classify_lines,
     header_lines,
     latest_per_request,
     quarantined,
 )
-from tessera.streaming.common import BATCH_COL, latest_per_key, read_batches, run_to_end, stream_table, write_batch
+from tessera.streaming.common import BATCH_COL, read_batches, run_to_end, stream_table, write_batch
 
 REQUEST_TABLE_SCHEMA = (
     "id string, upload_id bigint, line_no int, received_at timestamp_ntz, vendor_id double, "
@@ -64,27 +64,17 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
         write_batch(lines.join(known.select("upload_id"), "upload_id", "left_anti"), f"{out}/pending", batch_id)
 
         classified = classify_lines(ready, texts).cache()
-        accepted = accepted_requests(classified)
-        write_batch(accepted, f"{out}/accepted", batch_id)
+        write_batch(accepted_requests(classified), f"{out}/accepted", batch_id)
         write_batch(quarantined(classified), f"{out}/quarantine", batch_id)
-
-        incoming = latest_per_request(accepted)
-        current = current_requests(spark, out, before=batch_id)
-        if current is not None:
-            touched = current.join(incoming.select("id"), "id", "left_semi")
-            incoming = latest_per_request(incoming.select(*REQUEST_COLUMNS).unionByName(touched.select(*REQUEST_COLUMNS)))
-        write_batch(incoming.select(*REQUEST_TABLE_COLUMNS), f"{out}/requests", batch_id)
         classified.unpersist()
     finally:
         lines.unpersist()
 
 
-def current_requests(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The request table: per id, the version written by the latest batch (before ``before``)."""
-    rows = read_batches(spark, f"{out}/requests", ["id"], before=before)
-    if rows is None:
-        return None
-    return latest_per_key(rows, ["id"]).select(*REQUEST_TABLE_COLUMNS)
+def current_requests(spark: SparkSession, out: str) -> DataFrame | None:
+    """The request table: per id, the newest accepted version; ``None`` while nothing was accepted."""
+    rows = read_batches(spark, f"{out}/accepted", [])
+    return None if rows is None else latest_per_request(rows).select(*REQUEST_TABLE_COLUMNS)
 
 
 def start_upload_ingest(spark: SparkSession, data_dir: str, out: str, checkpoint: str, available_now: bool = True,
