@@ -4,6 +4,9 @@ Labels say whether a text is toxic, not which sentence makes it so.  Each senten
 probability from hashed word features, and a text is toxic unless all its
 sentences are harmless (noisy-or).  Weights are fitted to the labels of whole texts, so
 the sentence probabilities that come out of it point at the offending sentences.
+
+Length alone makes no text toxic: the chance that a text is toxic without any evidence counts once
+per text, and weak evidence adds up only as far as there is more of it than clean texts of that length have.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ FEATURES = 1 << 18
 PREFIXES = (4, 6)
 #: The model is fitted to at most so many labelled texts, none longer than so many bytes.
 TRAIN_TEXTS, TRAIN_TEXT_BYTES = 8_000, 1 << 20
+#: Sentences may have so many times the mean evidence of clean training texts before it adds up; unseen clean texts have up to about 1.5 times.
+ORDINARY = 3
 
 SENTENCE_ENDS = np.zeros(256, bool)
 SENTENCE_ENDS[[ord(c) for c in ".!?\n"]] = True
@@ -61,14 +66,27 @@ def sentences(texts: pa.Array) -> Sentences:
 class Model:
     weights: np.ndarray
     bias: float
+    #: Evidence a sentence that clean texts have as well.
+    ordinary: float = 0.0
 
     def sentence_odds(self, found: Sentences) -> np.ndarray:
         return found.sums(self.weights[found.features]) + self.bias
 
 
-def combine(odds: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-    """Noisy-or of sentence log odds: one minus the probability that every sentence is harmless."""
-    return -np.expm1(-np.bincount(text, np.logaddexp(0, odds), n))
+def evidence(odds: np.ndarray, bias: float) -> np.ndarray:
+    """How much each sentence adds to ``-log(1 - score)`` of its text, beyond what a sentence without evidence would."""
+    return np.logaddexp(0, odds) - np.logaddexp(0, bias)
+
+
+def combine(odds: np.ndarray, text: np.ndarray, n: int, bias: float = -np.inf, ordinary: float = 0.0) -> np.ndarray:
+    """Noisy-or of sentence log odds: one minus the probability that every sentence is harmless.
+
+    ``bias``, the log odds without evidence, counts once per text.  Of each sentence's evidence ``ordinary`` is taken
+    off before it adds up, but a text never has less than its strongest sentence.
+    """
+    found, strongest = evidence(odds, bias), np.zeros(n)
+    np.maximum.at(strongest, text, found)
+    return -np.expm1(-np.logaddexp(0, bias) - np.maximum(strongest, np.bincount(text, found - ordinary, n)))
 
 
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 60, rate: float = 0.2, penalty: float = 0.1, least_texts: int = 3) -> Model:
@@ -92,15 +110,18 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 60, rate: float = 0.2
     theta[-1] = -5.0
     for step in range(1, rounds + 1):
         odds = found.sums(theta[found.features]) + theta[-1]
-        score = np.clip(combine(odds, found.text, n), 1e-9, 1)
+        score = np.clip(combine(odds, found.text, n, theta[-1]), 1e-9, 1)
         # The slope of a text's loss by a sentence's log odds: the sentence's probability, times how far the label is off.
-        slope = np.where(labels == 1, -(1 - score) / score, 1.0)[found.text] * np.exp(-np.logaddexp(0, -odds))
+        off = np.where(labels == 1, -(1 - score) / score, 1.0)
+        slope = off[found.text] * np.exp(-np.logaddexp(0, -odds))
+        surplus = off @ (np.bincount(found.text, minlength=n) - 1) * np.exp(-np.logaddexp(0, -theta[-1]))  # the bias counts once per text
         by_word = np.repeat(slope, lengths)
-        gradient = np.append((sum(np.bincount(x, by_word, FEATURES) for x in found.features) + penalty) * used, slope.sum())
+        gradient = np.append((sum(np.bincount(x, by_word, FEATURES) for x in found.features) + penalty) * used, slope.sum() - surplus)
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
         theta -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         np.maximum(theta[:-1], 0, out=theta[:-1])
-    return Model(theta[:-1].astype(np.float32), float(theta[-1]))
+    clean = evidence(found.sums(theta[found.features]) + theta[-1], theta[-1])[labels[found.text] == 0]
+    return Model(theta[:-1].astype(np.float32), float(theta[-1]), ORDINARY * float(clean.mean()) if len(clean) else 0.0)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Model:
@@ -114,7 +135,7 @@ def _scores(texts: pa.Array, model: Model) -> np.ndarray:
     for at in range(0, len(texts), 512):
         piece = texts.slice(at, 512)
         found = sentences(piece)
-        out.append(combine(model.sentence_odds(found), found.text, len(piece)))
+        out.append(combine(model.sentence_odds(found), found.text, len(piece), model.bias, model.ordinary))
     return np.concatenate(out)
 
 

@@ -63,6 +63,17 @@ def test_noisy_or_equals_its_definition():
     assert np.allclose(toxicity.combine(odds, text, 3), [1 - (1 - p[0]) * (1 - p[1]), 0, 1 - (1 - p[2]) * (1 - p[3])])
 
 
+def test_length_alone_makes_no_text_toxic():
+    texts, toxic, _ = arrays(corpus(900, 5))
+    model = toxicity.fit(texts, toxic)
+    clean = [t for t, bad in zip(*arrays(corpus(600, 6))[:2]) if not bad]
+    for n in (1_000, 10_000, 100_000):
+        varied = [s for t in clean for s in t.as_py().split(". ")]
+        long = ". ".join((varied * (n // len(varied) + 1))[:n])
+        scores = toxicity._scores(pa.array([long, "The tea is warm. " * n, f"{long}. What a nitwit. {long}"]), model)
+        assert scores[0] < 0.7 and scores[1] < 0.1 and scores[2] >= 0.7
+
+
 def test_every_text_has_a_sentence():
     found = toxicity.sentences(pa.array([None, "One. Two words! ", "", "...", "Last"]))
     assert found.text.tolist() == [0, 1, 1, 2, 3, 4] and np.diff(found.starts).tolist() == [0, 1, 2, 0, 0, 1]
