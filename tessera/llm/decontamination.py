@@ -6,7 +6,8 @@ Postings are cut into blocks that know their highest weight, so a query skips it
 and blocks that cannot reach the threshold (block-max WAND; Ding and Suel, "Faster top-k
 document retrieval using block-max indexes", 2011).  Most passages never get there: a passage that reaches the threshold has to hold
 some of the item's rarer terms, which is checked for all passages at once.  What is retrieved is verified against the whole
-text: it has to hold most word shingles of the item's question and of its answer.
+text: it has to hold most word shingles of the item's question and of its answer, or of both taken together, as
+one changed word can spoil most shingles of a short part.
 """
 
 from __future__ import annotations
@@ -228,7 +229,7 @@ def matches(texts: pa.Array, index: Index, threshold: float, least_overlap: floa
         for owner, score in best.items():
             item = index.items[owner]
             question, answer = overlap(item.question, whole), overlap(item.answer, whole)
-            if question >= least_overlap and answer >= least_overlap:
+            if min(question, answer) >= least_overlap or overlap(np.concatenate([item.question, item.answer]), whole) >= least_overlap:
                 yield text, item, score, question, answer
 
 
@@ -253,7 +254,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, leas
     """One row per text and test item it contains: ``(doc_id, item_id, score, question_overlap, answer_overlap)``.
 
     ``items`` has ``(item_id, question, answer)``.  ``threshold`` is the share of an item segment's BM25 weight that a
-    passage has to hold, ``least_overlap`` the share of question and answer shingles that the text has to hold.
+    passage has to hold, ``least_overlap`` the share of shingles that the text has to hold: of question and answer each, or of the item as a whole.
 
     Null and empty texts match nothing, nor do items without words.  Items with equal texts all match.
     Repeated rows give repeated matches.  An empty table on either side gives no rows.

@@ -62,3 +62,14 @@ def test_items_given_as_one_text(spark):
     assert found[1] == ("What is the name of it? ", "It is the old red barn.")
     assert found[2] == (rows[1][1], "") and found[3] == (rows[2][1], "")
     assert not found[4][0]
+
+
+def test_one_changed_word_hides_no_item(spark):
+    text = f"{sentence(30).capitalize()}. {sentence(9).capitalize()}."
+    items = split_items(spark.createDataFrame([(1, text)], "item_id long, text string"))
+    words = text.split()
+    # Made-up leaks: the item with another word in place of one of its last sentence's.
+    changed = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(30, 39)]
+    docs = spark.createDataFrame([(i, f"{sentence(80)}. {t} {sentence(80)}") for i, t in enumerate(changed)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in contaminated(docs, items).collect()) == list(range(9))
+    assert drop_contaminated(docs, items).count() == 0
