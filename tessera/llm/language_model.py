@@ -42,13 +42,17 @@ REPLY_SCHEMA = "block long, shard int, pairs boolean, train binary, total binary
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Small non-negative numbers as 32-bit integers, all lowest bytes first, which compresses far better."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+#: Bytes of a number that counts within one block, and of one that counts over all texts.
+IN_BLOCK, OVERALL = 4, 8
 
 
-def _unpack(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _pack(numbers: np.ndarray, width: int = IN_BLOCK) -> bytes:
+    """Small non-negative numbers as integers of ``width`` bytes, all lowest bytes first, which compresses far better."""
+    return numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+
+
+def _unpack(raw: bytes, width: int = IN_BLOCK) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +164,14 @@ def _add_up(asked: pa.Table) -> pa.Table:
         at = np.cumsum([0, *lengths])
         for n, i in enumerate(own):
             part = index[at[n] : at[n + 1]]
-            rows.append({"block": block[i], "shard": shard[i], "pairs": kind, "train": _pack(train[part]) if tuning[i] else None, "total": _pack(total[part]), "train_words": seen[0] if n == 0 else 0, "all_words": seen[1] if n == 0 else 0})
+            rows.append({"block": block[i], "shard": shard[i], "pairs": kind, "train": _pack(train[part], OVERALL) if tuning[i] else None, "total": _pack(total[part], OVERALL), "train_words": seen[0] if n == 0 else 0, "all_words": seen[1] if n == 0 else 0})
     return pa.Table.from_pylist(rows, schema=pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("pairs", pa.bool_()), ("train", pa.binary()), ("total", pa.binary()), ("train_words", pa.int64()), ("all_words", pa.int64())]))
 
 
 def _answered(block: _Block, replies: pa.Table, pairs: bool, shards: int, counts: str) -> np.ndarray:
     """Counts for the block's words or pairs, in the block's own order."""
     rows = replies.filter(replies.column("pairs") if pairs else pa.compute.invert(replies.column("pairs"))).sort_by("shard")
-    found = np.concatenate([_unpack(x) for x in rows.column(counts).to_pylist()])
+    found = np.concatenate([_unpack(x, OVERALL) for x in rows.column(counts).to_pylist()])
     out = np.empty(len(found), np.int64)
     out[_dealt(block.keys(pairs), shards)[0]] = found
     return out

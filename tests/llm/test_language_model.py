@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,14 @@ def test_odd_tables(spark):
     assert len(found) == 3 and len({r["score"] for r in found}) == 1 and {r["train_tokens"] for r in found} == {9}
     assert all(r["score"] == r["base_score"] for r in found)  # nothing to tune with
     assert score_texts(odd.limit(0), F.lit(TRAIN)).count() == 0
+
+
+def test_totals_beyond_32_bits():
+    vocabulary = np.array([7, language_model.END_HASH], np.uint64)
+    block = language_model._Block({"ids": [1], "parts": [TRAIN], "lengths": [2], "vocabulary": vocabulary.tobytes(), "codes": language_model._pack(np.array([0, 1]))})
+    counts = language_model._pack(np.array([3_000_000_000, 5]))
+    asked = pa.table({"shard": [0, 0], "block": [1, 2], "tuning": [True, False], "pairs": [False, False], "keys": [vocabulary.tobytes()] * 2, "counts": [counts] * 2})
+    replies = language_model._add_up(asked)
+    own = replies.filter(pa.compute.equal(replies.column("block"), 1))
+    assert language_model._answered(block, own, False, 1, "total").tolist() == [6_000_000_000, 10]
+    assert language_model._answered(block, own, False, 1, "train").tolist() == [3_000_000_000, 5]
