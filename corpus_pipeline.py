@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, mixing, queries, simhash, toxicity
-from tessera.llm.staging import stage, with_row_ids
+from tessera.llm import decontamination, mixing, queries, sharding, simhash, toxicity
+from tessera.llm.staging import fresh_name, new_folder, stage, with_row_ids
 from tessera.session import broadcast_if_small
 
 #: Row numbers are sent to every executor up to this many (a few dozen megabytes).
@@ -43,8 +43,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents in shards of nearly equal bytes."""
-    return queries.shard_documents(docs)
+    """Place the documents in shards of nearly equal bytes: all their columns, with ``shard`` and the ``place`` within it."""
+    size, checksum = fresh_name(docs, "size"), fresh_name(docs, "text_crc32")
+    sized = docs.withColumns(queries.text_measures(size, checksum))
+    placed = sharding.shard_rows(sized, size, ["doc_id", checksum], queries.SHARDS, new_folder(spark, "slot-map"))
+    return placed.select(*docs.columns, "shard", "place")
 
 
 STAGES = [

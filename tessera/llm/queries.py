@@ -37,17 +37,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def shard_documents(docs: DataFrame) -> DataFrame:
-    """Place documents in shards of nearly equal bytes: one newline-terminated text each."""
+def text_measures(size: str, checksum: str) -> dict[str, Column]:
+    """Columns with the bytes that a newline-terminated text takes in a shard, and with its checksum."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    sized = stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")), "shard-sizes")
-    placed = sharding.shard_rows(sized, "size", ["doc_id", "text_crc32"], SHARDS, new_folder(docs.sparkSession, "slot-map"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+    return {size: (F.octet_length(text) + 1).cast("long"), checksum: F.crc32(text.cast("binary"))}
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard, place within the shard and virtual slot of every document."""
-    return shard_documents(_table(spark, data_dir, "documents"))
+    """Shard, place within the shard and virtual slot of every document, by nearly equal bytes."""
+    measured = _table(spark, data_dir, "documents").withColumns(text_measures("size", "text_crc32"))
+    sized = stage(measured.select(F.col("doc_id").cast("long").alias("doc_id"), "size", "text_crc32"), "shard-sizes")
+    placed = sharding.shard_rows(sized, "size", ["doc_id", "text_crc32"], SHARDS, new_folder(spark, "slot-map"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 
+import corpus_pipeline
 from tessera.llm.sharding import first_map, load_map, rebalance, shard_rows
 
 
@@ -35,3 +36,13 @@ def test_shards_are_even_and_places_gapless(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert shard_rows(spark.createDataFrame([], "doc_id long, size long"), "size", ["doc_id"], 8, scratch).count() == 0
+
+
+def test_shards_hold_whole_documents(spark):
+    rows = [(i, f"text {i} " * (i % 7), "en", "web", i) for i in range(200)] + [(None, None, None, "web", 0), (7, "again", "de", "books", 5), (7, "again", "de", "books", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size long")
+    found = corpus_pipeline.shard(spark, docs, "")
+    assert found.columns == [*docs.columns, "shard", "place"]
+    placed = [tuple(r) for r in found.collect()]
+    assert sorted((r[:5] for r in placed), key=str) == sorted(rows, key=str)
+    assert len({r[5:] for r in placed}) == len(rows)
