@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components, local_stars
-from tessera.llm.staging import stage
+from tessera.llm.staging import stage, with_row_ids
 from tessera.llm.textops import mix
 
 #: Width of a cell, for vectors of length 1.
@@ -150,9 +150,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_column: str = "
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    named = stage(rows.select("vec_id", "vector", usable.alias("usable"), F.md5(F.concat_ws(",", F.transform("vector", lambda x: (x + F.lit(0.0)).cast("string")))).alias("content")), "vectors")
-    classes = named.where("usable").groupBy("content").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    classes = stage(classes.where("node IS NOT NULL"), "vector-classes")
+    named, row_id = with_row_ids(rows.select("vec_id", "vector", usable.alias("usable"), F.md5(F.concat_ws(",", F.transform("vector", lambda x: (x + F.lit(0.0)).cast("string")))).alias("content")), "vectors")
+    classes = named.where("usable").groupBy("content").agg(F.min(row_id).alias("node"), F.min("vec_id").alias("least_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    classes = stage(classes, "vector-classes")
     n = classes.count()
     width = bucket_width(n)
     hashed = stage(classes.select("node", "copies", "vector").mapInArrow(_hash(width, table_count(width, threshold)), KEYED + ", keys array<long>"), "vector-buckets")
@@ -165,8 +165,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, id_column: str = "
     group = ["slot", "bucket", "low", "high"]
     found = stage(meeting.join(hashed.drop("keys"), "node").repartition(*group).sortWithinPartitions(*group).mapInArrow(_compare(threshold), "node long, links long, other long"), "vector-links")
     components = connected_components(found.where("other IS NOT NULL").select("node", "other"))
+    # Vectors are told apart by row; a component is named by the smallest id among its rows.
+    components = components.union(components.select("component", "component").distinct())  # the first member of each is not listed
+    names = components.join(classes.select("node", "least_id"), "node").groupBy("component").agg(F.min("least_id").alias("name"))
+    components = components.join(names, "component").select("node", "name")
     links = found.where("other IS NULL").groupBy("node").agg(F.sum("links").alias("links"))
-    known = classes.select("content", "node", "copies").join(links, "node", "left").join(components, "node", "left")
-    known = known.select("content", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+    known = classes.select("content", "node", "copies", "least_id").join(links, "node", "left").join(components, "node", "left")
+    known = known.select("content", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("name", "least_id").alias("component_id"))
     matched = named.select("vec_id", F.when(F.col("usable"), F.col("content")).alias("content")).join(known, "content", "left")
     return matched.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))

@@ -173,11 +173,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int, distance: int, id_colum
 
     Equal fingerprints are linked, so texts without words (null, empty or white
     space) form one component with all others of fingerprint zero.  Rows without an id
-    get the component of their fingerprint, null if no row of it has an id.  Repeated rows give
+    link others as well; a component without any id is null.  Repeated rows give
     repeated results; an empty table gives none.
     """
     found = stage(fingerprints(docs, shingle_words, id_column, text_column), "simhash-bits")
-    distinct = stage(found.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "simhash-distinct")
-    components = connected_components(near_links(distinct, distance))
-    named = distinct.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    distinct = stage(found.groupBy("bits").agg(F.min("doc_id").alias("least_id")), "simhash-distinct")
+    # Fingerprints are linked as such; a component is named by the smallest id among its rows.
+    components = connected_components(near_links(distinct.select("bits", F.col("bits").alias("node")), distance))
+    grouped = distinct.join(components.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "least_id", F.coalesce("component", "bits").alias("component"))
+    names = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = grouped.join(names, "component").select("bits", "component_id")
     return found.join(named, "bits", "left").select("doc_id", "bits", "component_id")

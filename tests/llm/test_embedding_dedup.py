@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -30,3 +32,10 @@ def test_odd_vectors(spark):
     assert len(found) == len(rows)
     assert by_id == {1: (5, 1), 2: (5, 1), 3: (5, 1), 11: (5, 1), None: (5, 1), **{i: (0, i) for i in range(4, 11)}}
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_without_an_id_link_others(spark):
+    turn = lambda degrees: [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))]
+    rows = [(5, turn(0)), (None, turn(12)), (3, turn(24)), (None, turn(180)), (None, turn(185))]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, 1, 3), (None, 2, 3), (3, 1, 3), (None, 1, None), (None, 1, None)], key=str)

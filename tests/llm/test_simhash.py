@@ -51,3 +51,10 @@ def test_documents(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in found if r["doc_id"] is not None) == [(3, 3), (4, 4), (5, 3), (5, 3), (7, 7), (8, 7), (9, 3)]
     assert sorted((r["component_id"] is None, r["component_id"]) for r in found if r["doc_id"] is None) == [(False, 3), (True, None)]
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string"), 4, 4).count() == 0
+
+
+def test_fingerprints_without_an_id_link_others(spark, monkeypatch):
+    bits = spark.createDataFrame([(5, 0b0), (None, 0b11), (3, 0b1111), (None, -1)], "doc_id long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: bits)
+    found = simhash.near_duplicates(bits, 4, 2).collect()
+    assert {r["bits"]: r["component_id"] for r in found} == {0b0: 3, 0b11: 3, 0b1111: 3, -1: None}
