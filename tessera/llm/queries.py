@@ -5,10 +5,15 @@ They run the operators of this package with production settings over whole table
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, embedding_dedup, language_model, line_dedup, mixing, quality, sharding, simhash, toxicity, web_archive
+from tessera.llm import byte_pairs, decontamination, embedding_dedup, language_model, line_dedup, mixing, quality, sharding, simhash, toxicity, web_archive
 from tessera.llm.staging import new_folder, stage
 
 SHARDS = 8
@@ -107,3 +112,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = toxicity.score_texts(docs, toxicity_model(docs, data_dir))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def _coding_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, decoded = batch.column("token_ids"), batch.column("decoded")
+        digests = [pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in column]) for column in (byte_pairs.packed(ids), decoded)]
+        yield pa.record_batch([batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), *digests], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text that they decode to.
+
+    The vocabulary is the multilingual one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = _table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    coded = byte_pairs.decode_texts(byte_pairs.encode_texts(docs, ranks), ranks)
+    return coded.mapInArrow(_coding_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
