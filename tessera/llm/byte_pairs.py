@@ -22,12 +22,10 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tessera.llm.textops import text_bytes
+from tessera.llm.textops import parts, text_bytes
 
 #: The split pattern that the automaton below follows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of text that are worked on at once; a longer text is worked on alone.
-PART_BYTES = 2 << 20
 #: Merged pieces that a process remembers; longer pieces are merged anew, one by one.
 CACHED_PIECES, CACHED_PIECE_BYTES = 1 << 18, 64
 #: The rank of pairs that do not join.
@@ -335,15 +333,6 @@ def valid_utf8(texts: pa.Array) -> pa.Array:
         return pa.array([x.as_buffer().to_pybytes().decode("utf-8", "replace") if x.is_valid else None for x in texts.cast(pa.large_binary())], pa.string())
 
 
-def parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows that have about ``PART_BYTES`` together."""
-    group = np.cumsum(sizes) // PART_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
-    for a, b in zip(edges, edges[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 def _without(df: DataFrame, *names: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in names]
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, embedding_dedup, language_model, line_dedup, mixing, quality, sharding, simhash, toxicity, web_archive
+from tessera.llm import byte_pairs, collocations, decontamination, embedding_dedup, language_model, line_dedup, mixing, quality, sharding, simhash, toxicity, web_archive
 from tessera.llm.staging import new_folder, stage
 
 SHARDS = 8
@@ -130,3 +130,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     coded = byte_pairs.decode_texts(byte_pairs.encode_texts(docs, ranks), ranks)
     return coded.mapInArrow(_coding_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words per language that belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

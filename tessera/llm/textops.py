@@ -8,6 +8,7 @@ Long columns are worked through in pieces of a few megabytes, cut at a separator
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -115,3 +116,12 @@ def _piece(raw: np.ndarray, at: int, text_starts: np.ndarray, separators: np.nda
     hashes = mix((sums[ends] - origin) * scale)
     heads = [mix((sums[np.minimum(starts + n, ends)] - origin) * scale + np.uint64(n)) for n in prefixes]
     return (starts + at, ends + at, hashes, *heads)
+
+
+def parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows that have about ``PIECE_BYTES`` together."""
+    group = np.cumsum(sizes) // PIECE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
