@@ -30,7 +30,7 @@ SEPARATORS = ENDS | np.isin(np.arange(256), [ord(" "), ord("\t")])
 #: Bits of the bitmap that tells tasks which phrases to count.
 FILTER_BITS = 1 << 25
 #: Different phrases that a task holds before it hands their counts on.
-HELD_PHRASES = 1 << 20
+HELD_PHRASES = 1 << 19
 #: Pairs whose scores set the first threshold, as a multiple of the wanted phrases, and how many times more each further step takes.
 FIRST_STEP, FURTHER_STEP = 4, 8
 #: Scores are millionths.
@@ -121,6 +121,7 @@ def _count(docs: DataFrame, length: int, bitmap: np.ndarray | None = None) -> Da
                 held = [merged(held)]
                 if len(held[0]) > HELD_PHRASES:
                     yield from held.pop().to_batches()
+                    pa.default_memory_pool().release_unused()
         if held:
             yield from merged(held).to_batches()
 
