@@ -29,8 +29,10 @@ SEPARATORS = ENDS | np.isin(np.arange(256), [ord(" "), ord("\t")])
 
 #: Bits of the bitmap that tells tasks which phrases to count.
 FILTER_BITS = 1 << 25
+#: Bytes of text that a task works on at once.
+PART_BYTES = 1 << 20
 #: Different phrases that a task holds before it hands their counts on.
-HELD_PHRASES = 1 << 19
+HELD_PHRASES = 1 << 18
 #: Pairs whose scores set the first threshold, as a multiple of the wanted phrases, and how many times more each further step takes.
 FIRST_STEP, FURTHER_STEP = 4, 8
 #: Scores are millionths.
@@ -110,7 +112,7 @@ def _count(docs: DataFrame, length: int, bitmap: np.ndarray | None = None) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
-            for part in parts(batch, np.diff(text_bytes(batch.column("text"))[1])):
+            for part in parts(batch, np.diff(text_bytes(batch.column("text"))[1]), PART_BYTES):
                 found = words(part.column("text"), SEPARATORS)
                 if not len(found.starts):
                     continue
@@ -120,10 +122,10 @@ def _count(docs: DataFrame, length: int, bitmap: np.ndarray | None = None) -> Da
             if sum(map(len, held)) > 2 * HELD_PHRASES:
                 held = [merged(held)]
                 if len(held[0]) > HELD_PHRASES:
-                    yield from held.pop().to_batches()
+                    yield from held.pop().to_batches(1 << 16)
                     pa.default_memory_pool().release_unused()
         if held:
-            yield from merged(held).to_batches()
+            yield from merged(held).to_batches(1 << 16)
 
     types = {"lang": "string", "word": "binary"}
     schema = ", ".join(f"{c} {types.get(c, 'long')}" for c in [*names, "n"])

@@ -118,9 +118,9 @@ def _piece(raw: np.ndarray, at: int, text_starts: np.ndarray, separators: np.nda
     return (starts + at, ends + at, hashes, *heads)
 
 
-def parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows that have about ``PIECE_BYTES`` together."""
-    group = np.cumsum(sizes) // PIECE_BYTES
+def parts(batch: pa.RecordBatch, sizes: np.ndarray, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows that have about ``most`` bytes together; a larger one is alone."""
+    group = np.cumsum(sizes) // most
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
     for a, b in zip(edges, edges[1:]):
         if b > a:
