@@ -119,7 +119,7 @@ def _piece(raw: np.ndarray, at: int, text_starts: np.ndarray, separators: np.nda
 
 
 def parts(batch: pa.RecordBatch, sizes: np.ndarray, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows that have about ``most`` bytes together; a larger one is alone."""
+    """``batch`` in runs of rows that have about ``most`` bytes together; no row is cut."""
     group = np.cumsum(sizes) // most
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
     for a, b in zip(edges, edges[1:]):
