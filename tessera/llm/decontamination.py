@@ -236,7 +236,9 @@ def matches(texts: pa.Array, index: Index, threshold: float, least_overlap: floa
 def split_items(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """``(item_id, question, answer)`` of items given as one text: the last sentence is the answer if it has a shingle's words and others precede it."""
     text = F.col(text_column)
-    last = F.regexp_extract(text, r"(?s)^.*[.!?\n]\s*((?:[^\s.!?]+\s+){%d,}[^\s.!?]+[.!?]?\s*)$" % (SHINGLE_WORDS - 1), 1)
+    # Read from the end, and never going back, so that sentences of any length are split in one run.
+    ending = r"^\s*+[.!?]?+[^\s.!?]++(?:\s++[^\s.!?]++){%d}[^.!?\n]*+(?=[.!?\n])" % (SHINGLE_WORDS - 1)
+    last = F.regexp_replace(F.reverse(F.regexp_extract(F.reverse(text), ending, 0)), r"^\s+", "")
     answer = F.when(F.length(last) < F.length(text), last).otherwise("")
     question = F.substring(text, F.lit(1), F.length(text) - F.length(answer))
     return items.select(F.col(id_column).cast("long").alias("item_id"), question.alias("question"), answer.alias("answer"))

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,20 @@ def test_items_given_as_one_text(spark):
     assert not found[4][0]
 
 
+def test_items_of_any_length_are_split(spark):
+    long = "word " * 100_000
+    texts = [f"A question? {long}", f"{long}. And this is the short answer", long, f"{long}\nthis line is the last one", "x" * 500_000 + " and no more words", f"Is it so?\n{long}end ?"]
+    found = {r["item_id"]: r["answer"] for r in split_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")).collect()}
+    assert found == {0: long, 1: "And this is the short answer", 2: "", 3: "this line is the last one", 4: "", 5: ""}
+
+
+def test_split_follows_the_pattern_for_the_last_sentence(spark):
+    pattern = re.compile(r"(?s)^.*[.!?\n]\s*((?:[^\s.!?]+\s+){4,}[^\s.!?]+[.!?]?\s*)$", re.ASCII)
+    texts = ["".join(draw.choice(["a", "bc ", " ", " d e f g h", "\n", ".", "? ", "!", "é "]) for _ in range(draw.randrange(14))) for _ in range(3000)]
+    found = {r["item_id"]: r["answer"] for r in split_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")).collect()}
+    assert found == {i: m[1] if (m := pattern.match(t)) else "" for i, t in enumerate(texts)}
+
+
 def test_one_changed_word_hides_no_item(spark):
     text = f"{sentence(30).capitalize()}. {sentence(9).capitalize()}."
     items = split_items(spark.createDataFrame([(1, text)], "item_id long, text string"))
