@@ -122,3 +122,23 @@ def test_binned_auc_within_bound_of_exact(spark, data_root):
         assert (auc is None) == (exact[mid] is None)
         if auc is not None:
             assert abs(auc - exact[mid]) <= 0.002
+
+
+def test_runs_leave_what_they_return(spark, small, monkeypatch, scratch):
+    folders = iter([f"{scratch}/ingest", f"{scratch}/submission"])
+    monkeypatch.setattr(uploads, "new_output", lambda *_: next(folders))
+    requests = uploads.ingested_trip_uploads(spark, small)
+    assert requests.exceptAll(spark.read.parquet(f"{scratch}/ingest/requests")).count() == 0 < requests.count()
+    assert spark.read.parquet(f"{scratch}/ingest/quarantine").count() == uploads.upload_quarantine_lines(spark, small).count()
+    scored = uploads.submitted_upload_predictions(spark, small)
+    assert spark.read.option("header", True).csv(f"{scratch}/submission").count() == scored.count() > 0
+
+
+def test_minibatch_job_saves_a_model_for_raw_rows(spark, small, scratch):
+    from tessera.operators.scoring import logit_terms, score_one_logit
+
+    run = fraud.fraud_minibatch(spark, small, scratch)
+    terms = logit_terms(spark.read.parquet(f"{scratch}/model"))[3]
+    raw = score_one_logit(txn_reports.distinct_txn(spark, small), terms, fraud.FEATURES).select("txn_id", F.col("fraud_probability").alias("p"))
+    gap = run.predictions.join(raw, "txn_id").agg(F.max(F.abs(F.col("p") - F.col("fraud_probability"))), F.count("*")).first()
+    assert gap[0] < 1e-9 and gap[1] == run.predictions.count()
