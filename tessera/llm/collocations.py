@@ -129,7 +129,8 @@ def _count(docs: DataFrame, length: int, bitmap: np.ndarray | None = None) -> Da
 
     types = {"lang": "string", "word": "binary"}
     schema = ", ".join(f"{c} {types.get(c, 'long')}" for c in [*names, "n"])
-    return docs.mapInArrow(run, schema).groupBy(names).agg(F.sum("n").alias("n"))
+    # Tasks have added up what they can; dealing the counts out first spares the JVM from holding them all once more.
+    return docs.mapInArrow(run, schema).repartition(*names).groupBy(names).agg(F.sum("n").alias("n"))
 
 
 def _millionths(n: str, *others: str) -> Column:
