@@ -76,13 +76,14 @@ def score_one_logit(df: DataFrame, terms: dict[str, float], features, threshold:
 
 
 def tree_nodes(models: DataFrame, model_ids=None) -> dict[int, dict[int, tuple]]:
-    """``{model_id: {node_id: (feature, threshold, prediction)}}`` from a node table."""
+    """``{model_id: {node_id: (feature, threshold, prediction, left categories)}}`` from a node table."""
     if model_ids is not None:
         models = models.filter(F.col("model_id").isin(*model_ids))
     out: dict[int, dict[int, tuple]] = {}
-    cols = models.select("model_id", "node_id", "feature", "threshold", "prediction")
+    categories = "left_categories" if "left_categories" in models.columns else F.lit(None).alias("left_categories")
+    cols = models.select("model_id", "node_id", "feature", "threshold", "prediction", categories)
     for r in _bounded_rows(cols, "tree model table"):
-        out.setdefault(int(r["model_id"]), {})[int(r["node_id"])] = (r["feature"], r["threshold"], r["prediction"])
+        out.setdefault(int(r["model_id"]), {})[int(r["node_id"])] = (r["feature"], r["threshold"], r["prediction"], r["left_categories"])
     for mid, nodes in out.items():
         if len(nodes) > MAX_TREE_NODES:
             raise ValueError(f"tree {mid} has {len(nodes)} nodes; more than {MAX_TREE_NODES} is not supported")
@@ -92,16 +93,17 @@ def tree_nodes(models: DataFrame, model_ids=None) -> dict[int, dict[int, tuple]]
 def tree_expr(nodes: dict[int, tuple], node_id: int = 1) -> Column:
     """``struct(leaf_node, prediction)`` reached from ``node_id``.
 
-    Goes to ``2i`` when the feature value is ``<= threshold``, else to
-    ``2i + 1``; NULL and NaN go right.  A node without a feature is a leaf.
+    Goes to ``2i`` when the feature value is ``<= threshold`` or, in a split by category, one of the left
+    categories, else to ``2i + 1``; NULL, NaN and unknown categories go right.  A node without a feature is a leaf.
     """
     if node_id not in nodes:
         raise ValueError(f"tree node {node_id} is referenced but missing")
-    feature, threshold, prediction = nodes[node_id]
+    feature, threshold, prediction, *categories = nodes[node_id]
     if feature is None:
         return F.struct(F.lit(node_id).cast("bigint").alias("leaf_node"),
                         F.lit(prediction).cast("double").alias("prediction"))
-    return F.when(F.col(feature) <= F.lit(float(threshold)), tree_expr(nodes, 2 * node_id)).otherwise(
+    left = F.col(feature).isin(list(categories[0])) if threshold is None else F.col(feature) <= F.lit(float(threshold))
+    return F.when(left, tree_expr(nodes, 2 * node_id)).otherwise(
         tree_expr(nodes, 2 * node_id + 1)
     )
 
@@ -118,4 +120,4 @@ def score_trees(df: DataFrame, models: dict[int, dict[int, tuple]], keep=()) ->
 
 def nodes_to_lookup(node_rows: list[dict]) -> dict[int, tuple]:
     """Node dictionaries of a grown tree to the ``tree_expr`` lookup form."""
-    return {int(r["node_id"]): (r["feature"], r["threshold"], r["prediction"]) for r in node_rows}
+    return {int(r["node_id"]): (r["feature"], r["threshold"], r["prediction"], r.get("left_categories")) for r in node_rows}

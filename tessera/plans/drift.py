@@ -7,7 +7,7 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import in_ranges, sums_below
+from tessera.operators.ranking import quantile_cuts
 from tessera.operators.trips import GRID_FEATURES, grid_features
 from tessera.plans.uploads import latest_requests, upload_grid_features
 from tessera.sources.tables import read_table
@@ -15,25 +15,6 @@ from tessera.sources.tables import read_table
 DRIFT_SCHEMA = "feature string, feature_index int, bin int, upper double, trips bigint, requests bigint, psi double"
 
 
-def quantile_cuts(rows: DataFrame, features, parts: int = 10) -> tuple[int, list[list[float]]]:
-    """Row count, and per feature the distinct values among the ``ceil(k n / parts)``-th smallest, k = 1 to ``parts`` - 1.
-
-    Equal values are added up first.  Ranges of values are then counted side by side, so that
-    no task sorts a whole feature; only the cuts come back.
-    """
-    values = F.array(*[F.struct(F.lit(i).alias("feature_index"), F.col(f).alias("x")) for i, f in enumerate(features)])
-    counts = rows.select(F.inline(values)).groupBy("feature_index", "x").agg(F.count("*").alias("n"))
-    ranged = in_ranges(counts, ["feature_index"], "x")
-    total = ranged.where("feature_index = 0").agg(F.sum("n")).first()[0] or 0
-    below = sums_below(ranged, ["feature_index"], "x", ["n"])
-    wanted = F.array(*[F.lit(-(-k * total // parts)) for k in range(1, parts)])
-    cuts = below.where(F.exists(wanted, lambda rank: (rank > F.col("n_below")) & (rank <= F.col("n_below") + F.col("n"))))
-    found: list[list[float]] = [[] for _ in features]
-    for r in cuts.select("feature_index", "x").collect():
-        found[r["feature_index"]].append(r["x"])
-    return total, [sorted(own) for own in found]
-
-
 def bin_counts(rows: DataFrame, features, cuts: list[list[float]]) -> dict[tuple[int, int], int]:
     """Rows per feature and bin, the bin being the number of cuts below a value; NaN and NULL are in the last one."""
     bins = []
