@@ -5,7 +5,8 @@ number of times, plus once more with a probability that makes up the rest.  The
 cube method (Deville and Tillé, "Efficient balanced sampling", 2004) turns these
 probabilities into decisions: it moves those of three documents at a time along
 the direction that changes neither the expected words nor the expected
-documents, until one of them is 0 or 1.  Only the last two documents are rounded.
+documents, until one of them is 0 or 1.  Only a few documents are left to land: all
+choices for them are compared.
 
 Large sources are cut into chunks that are decided in parallel; what each chunk
 leaves open goes through the same steps together.
@@ -23,6 +24,10 @@ from tessera.session import broadcast_if_small
 
 CHUNK = 2_000
 MOST_REPEATS = 3
+#: The last few units of a source are settled together, by comparing all choices.
+LANDING = 8
+#: A source's words may be this part of its target off before documents are taken more or less often than their share says.
+NEAR = 0.001
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -77,41 +82,61 @@ def flight(share: np.ndarray, size: np.ndarray, random: np.random.Generator) ->
         held = [i for i in held if 0 < shares[i] < 1]
 
 
-def land(share: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Round the few open units to the choice that comes closest to their expected words."""
+def land(share: np.ndarray, size: np.ndarray, whole: int = 0, most: int = 1, near: float = np.inf) -> np.ndarray:
+    """Settle the few units that the flight left open, so that the words come close to what was expected.
+
+    Two open units seldom add up to the expected words.  A few settled units of different sizes are
+    therefore opened again, and all choices for these ``LANDING`` units together are compared.  Every unit is taken
+    ``whole`` times beside its share, and 0 to ``most`` times in all.  Of the choices at most ``near`` words off, the one
+    that changes the shares least is taken; if there is none, the closest.
+    """
     open_units = np.flatnonzero((share > 0) & (share < 1))
-    expected = (share[open_units] * size[open_units]).sum()
-    choices = (np.arange(1 << len(open_units))[:, None] >> np.arange(len(open_units))) & 1
+    if not len(open_units):
+        return share
+    settled = np.flatnonzero((share <= 0) | (share >= 1))
+    settled = settled[np.argsort(-size[settled], kind="stable")]
+    # Few documents hold most words: places by size grow by a constant factor, from the largest document on.
+    places = np.geomspace(1, max(1, len(settled)), LANDING - len(open_units)).astype(int) - 1 if len(settled) > LANDING else np.arange(min(len(settled), LANDING - len(open_units)))
+    free = np.concatenate([open_units, settled[np.unique(places)]])
+    least = max(0, min(whole - 1, most - 3))
+    levels = np.arange(least, min(most, least + 3) + 1) - whole
+    choices = np.stack(np.meshgrid(*[levels] * len(free), indexing="ij"), axis=-1).reshape(-1, len(free))
+    off = np.abs(choices @ size[free] - share[free] @ size[free])
+    changed = ((choices - share[free]) ** 2).sum(axis=1)
     out = share.copy()
-    out[open_units] = choices[np.abs(choices @ size[open_units] - expected).argmin()]
+    out[free] = choices[np.lexsort([changed, np.where(off <= near, 0, off)])[0]]
     return out
 
 
-def _decide(last: bool):
+def _decide(last: bool, most: int):
     def run(units: pd.DataFrame) -> pd.DataFrame:
         # The largest go first, so that small ones are left to round.
         units = units.sort_values(["size", "unit"], ascending=[False, True], kind="stable")
         size = units["size"].to_numpy()
         share = flight(units["share"].to_numpy(), size, np.random.default_rng([len(units), int(size.sum())]))
-        return units.assign(share=land(share, size) if last else share)
+        if last:
+            share = land(share, size, int(units["whole"].iloc[0]), most, NEAR * units["target"].iloc[0])
+        return units.assign(share=share)
 
     return run
 
 
-def balanced_sample(units: DataFrame, largest: int, chunk: int = CHUNK) -> DataFrame:
-    """``units`` with every ``share`` turned into 0 or 1, balanced within each source.
+def balanced_sample(units: DataFrame, largest: int, most: int = MOST_REPEATS, chunk: int = CHUNK) -> DataFrame:
+    """``units`` with every ``share`` turned into a whole number, balanced within each source.
+
+    That number is 0 or 1 but for a few units per source, with which the words are brought close to the target.
 
-    ``units`` has ``(unit, source, size, share, n)`` and any other columns; ``n`` is the number of the source's
-    units and ``largest`` the largest ``n``.  They say into how many chunks to cut, and how often leftovers have to be gathered.
+    ``units`` has ``(unit, source, size, share, whole, target, n)`` and any other columns; ``whole`` is how often the source's
+    units are taken in any case, ``n`` the number of these and ``largest`` the largest ``n``.  They say into how many chunks to cut, and how often leftovers have to be gathered.
     """
     done, n = [], F.col("n")
     while largest > chunk:
         part = F.pmod(F.xxhash64("unit"), F.ceil(n / chunk))
-        units = stage(units.groupBy("source", part.alias("part")).applyInPandas(_decide(False), units.schema), "mix")
+        units = stage(units.groupBy("source", part.alias("part")).applyInPandas(_decide(False, most), units.schema), "mix")
         done.append(units.where("share IN (0, 1)"))
         units = units.where("share NOT IN (0, 1)")
         n, largest = 2 * F.ceil(n / chunk), 2 * -(-largest // chunk)  # each chunk leaves two at most
-    sample = units.groupBy("source").applyInPandas(_decide(True), units.schema)
+    sample = units.groupBy("source").applyInPandas(_decide(True, most), units.schema)
     for part in done:
         sample = sample.union(part)
     return sample
@@ -130,4 +155,4 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most:
     rates = targets.select(F.col("source").alias("s"), "source_size", "target", "n", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("share"))
     units = sized.join(broadcast_if_small(rates, 100_000), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     largest = targets.agg(F.max("n")).first()[0] or 0
-    return balanced_sample(units, largest).select("unit", "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("long").alias("repeats"))
+    return balanced_sample(units, largest, most).select("unit", "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("long").alias("repeats"))

@@ -54,7 +54,7 @@ def test_flight_respects_probabilities():
 
 @pytest.mark.parametrize("chunk", [5, 60, 50_000])
 def test_sources_meet_their_targets(spark, monkeypatch, chunk):
-    monkeypatch.setattr(mixing.balanced_sample, "__defaults__", (chunk,))
+    monkeypatch.setattr(mixing.balanced_sample, "__defaults__", (3, chunk))
     table, rows = units(spark)
     found = mix_sources(table).toPandas()
     assert len(found) == len(rows) and found["repeats"].between(0, 3).all()
@@ -64,6 +64,21 @@ def test_sources_meet_their_targets(spark, monkeypatch, chunk):
     assert (found.sort_values("unit")["repeats"].to_numpy() == again.sort_values("unit")["repeats"].to_numpy()).all()
 
 
+def test_few_documents_of_very_different_lengths(spark):
+    lengths = {"a": [1500, 900, 420, 130, 61, 17, 3], "b": [2300, 800, 790, 211, 45, 12, 9, 1], "c": [5000, 2100, 640, 333, 90, 7], "d": [700, 350, 120, 55, 21, 8, 2]}
+    rows = [(i * 10 + k, s, x) for k, (s, own) in enumerate(lengths.items()) for i, x in enumerate(own)]
+    found = mix_sources(stage(spark.createDataFrame(rows, "unit long, source string, size long"), "test-units")).toPandas()
+    assert found["repeats"].between(0, 3).all()
+    for _, own in found.groupby("source"):
+        assert (own["size"] * own["repeats"]).sum() == pytest.approx(own["target"].iloc[0], rel=0.01)
+
+
+def test_landing_changes_least():
+    share, size = np.array([1, 0.5, 0, 1, 0.5, 0]), np.array([90, 10, 70, 50, 10, 3])
+    assert sorted(land(share, size, near=1)[[1, 4]]) == [0, 1] and (land(share, size, near=1)[[0, 2, 3, 5]] == share[[0, 2, 3, 5]]).all()
+    assert land(np.array([0.4]), np.array([100]), whole=2, most=3, near=1)[0] == 0
+
+
 def test_odd_tables(spark):
     schema = "unit long, source string, size long"
     assert mix_sources(stage(spark.createDataFrame([], schema), "test-units")).count() == 0
