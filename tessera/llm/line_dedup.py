@@ -1,9 +1,10 @@
 """Removal of lines that repeat across documents.
 
 Lines are compared by key: stripped of ASCII white space at both ends, ``A-Z``
-lower-cased.  A key found in several documents stays only in the one with the
+lower-cased.  A key found in so many documents or more stays only in the one with the
 smallest id.  Only 128-bit hashes of keys are shuffled, once per document; a line that
-every third document holds is added up before the shuffle.
+every third document holds is added up before the shuffle, and its documents are found
+without one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import stage
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
+#: Keys that make up more than one in so many of all are sent to every executor; there can't be more of them than this.
+VERY_COMMON = 10_000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -61,26 +64,40 @@ def _keep(min_chars: int):
                 texts.append(b"\n".join(kept))
                 lines.append(len(parts))
                 dropped.append(len(parts) - len(kept))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())], names=["doc_id", "text", "n_lines", "n_dropped"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.binary()).view(pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())], names=["doc_id", "text", "n_lines", "n_dropped"])
 
     return run
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def common_lines(keys: DataFrame, min_docs: int, ids_repeat: bool) -> DataFrame:
+    """``(a, b, first, n_docs)`` of every key that ``min_docs`` or more documents hold, ``first`` being the smallest id of these.
+
+    ``keys`` has a row for each key of each row of documents; if ids repeat, each key first counts once per id.
+    """
+    once = keys.distinct() if ids_repeat else keys
+    return once.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)`` with each document's remaining lines joined in their order.
 
-    A line goes if its key has at least ``min_chars`` code points and a document with a smaller id
-    holds the key too.  Shorter lines always stay.
+    A line goes if its key has at least ``min_chars`` code points, at least ``min_docs`` documents hold the key,
+    and one of them has a smaller id.  Shorter lines always stay.
 
     A null text is one empty line.  Rows without an id neither count nor lose lines.
     Repeated rows are one document, and each row keeps the same lines.  A document that loses all lines gets
-    an empty text.  An empty table gives no rows.
+    an empty text.  Bytes that are not UTF-8 stay as they are.  An empty table gives no rows.  Other columns are not
+    read, whatever their names.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    keys = stage(docs.where("doc_id IS NOT NULL").mapInArrow(_line_hashes(min_chars), "doc_id long, a long, b long"), "line-keys")
-    first = keys.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = keys.join(first, ["a", "b"]).where("doc_id > first")
-    repeated = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("repeated"))
+    known = docs.where("doc_id IS NOT NULL")
+    keys = stage(known.mapInArrow(_line_hashes(min_chars), "doc_id long, a long, b long"), "line-keys")
+    ids_repeat = not known.groupBy("doc_id").count().where("count > 1").isEmpty()
+    common = stage(common_lines(keys, max(2, min_docs), ids_repeat), "common-lines")
+    often = F.col("n_docs") * VERY_COMMON > keys.count()
+    very_common = F.broadcast(common.where(often))
+    repeated = keys.join(very_common, ["a", "b"]).union(keys.join(very_common, ["a", "b"], "left_anti").join(common.where(~often), ["a", "b"]))
+    repeated = repeated.where("doc_id > first").groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("repeated"))
     return docs.join(repeated, "doc_id", "left").mapInArrow(_keep(min_chars), "doc_id long, text string, n_lines long, n_dropped long")
 
 

@@ -12,6 +12,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from tessera.llm.staging import fresh_name
 
 SLOTS = 4096
 
@@ -29,9 +32,10 @@ def rebalance(shard_of: np.ndarray, sizes: np.ndarray, shards: int, tolerance: f
     """Edit a slot map until no shard is ``tolerance`` of the mean away from another, or no move or swap helps.
 
     Each step evens out the fullest and the emptiest shard by the one slot, or the
-    pair of slots to exchange, that comes closest to half their difference.
+    pair of slots to exchange, that comes closest to half their difference.  Slots of shards that
+    no longer exist are dealt out first.
     """
-    shard_of = shard_of.copy()
+    shard_of = np.where(shard_of < shards, shard_of, np.arange(len(shard_of)) % shards)
     load = np.bincount(shard_of, sizes, shards)
     while (gap := load.max() - load.min()) > tolerance * load.mean():
         full, empty = int(load.argmax()), int(load.argmin())
@@ -53,10 +57,24 @@ def rebalance(shard_of: np.ndarray, sizes: np.ndarray, shards: int, tolerance: f
     return shard_of
 
 
-def save_map(spark: SparkSession, folder: str, version: int, shard_of: np.ndarray) -> None:
-    """Store a slot map as ``version``; a version that exists is never replaced."""
+def latest_version(spark: SparkSession, folder: str) -> int | None:
+    """The newest version of the slot map in ``folder``, or None if it holds none."""
+    try:
+        return spark.read.parquet(folder).agg(F.max("version")).first()[0]
+    except AnalysisException as error:  # no folder yet, or only what an unfinished write left
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def save_map(spark: SparkSession, folder: str, shard_of: np.ndarray) -> int:
+    """Store a slot map as the next version and return its number; earlier versions stay.  One job at a time may do so."""
+    latest = latest_version(spark, folder)
+    version = 0 if latest is None else latest + 1
     rows = pd.DataFrame({"virtual_slot": np.arange(len(shard_of), dtype=np.int32), "shard": shard_of.astype(np.int32)})
-    spark.createDataFrame(rows).coalesce(1).write.parquet(f"{folder}/version={version}")
+    # A write that was cut short leaves a folder without rows, which this one then fills.
+    spark.createDataFrame(rows).coalesce(1).write.mode("append").parquet(f"{folder}/version={version}")
+    return version
 
 
 def load_map(spark: SparkSession, folder: str, version: int) -> np.ndarray:
@@ -65,26 +83,34 @@ def load_map(spark: SparkSession, folder: str, version: int) -> np.ndarray:
 
 
 def shard_rows(rows: DataFrame, size: str, keys: list[str], shards: int, map_folder: str, slots: int = SLOTS) -> DataFrame:
-    """``rows`` with ``virtual_slot``, ``shard`` and ``place``, the row's gapless number within its shard.
+    """``rows`` with three more columns: ``virtual_slot``, ``shard`` and ``place``, the row's gapless number within its shard.
 
     ``size`` names the column with each row's bytes, ``keys`` those that decide the
     slot and the order of rows within it.  ``rows`` is read twice, so it
-    should be a stored table.  The first map and the one edited for these sizes are stored in
-    ``map_folder`` as versions 0 and 1.
+    should be a stored table.  The latest map in ``map_folder`` is edited for these sizes and stored there as
+    the next version, unless nothing had to move; without one, the first map is stored as version 0 before.
 
     Null keys and sizes are allowed (a null size counts as 0).  Repeated rows share a
-    slot and get places of their own.  An empty table gives no rows.
+    slot and get places of their own.  An empty table gives no rows.  Columns of ``rows`` stay as they are: where one has
+    the name of a new column, the new one's gets an underscore.
     """
-    slotted = rows.withColumn("virtual_slot", virtual_slot(*map(F.col, keys), slots=slots))
-    found = slotted.groupBy("virtual_slot").agg(F.sum(size).alias("bytes"), F.count("*").alias("n")).toPandas().fillna(0)
-    found = found.set_index("virtual_slot").reindex(range(slots), fill_value=0)
-    before = first_map(shards, slots)
+    spark = rows.sparkSession
+    slot, shard, place, start = (fresh_name(rows, x) for x in ("virtual_slot", "shard", "place", "start"))
+    slotted = rows.withColumn(slot, virtual_slot(*map(F.col, keys), slots=slots))
+    found = slotted.groupBy(F.col(slot).alias("slot")).agg(F.sum(size).alias("bytes"), F.count("*").alias("n")).toPandas().fillna(0)
+    found = found.set_index("slot").reindex(range(slots), fill_value=0)
+    version = latest_version(spark, map_folder)
+    if version is None:
+        version = save_map(spark, map_folder, first_map(shards, slots))
+    before = load_map(spark, map_folder, version)
+    if len(before) != slots:
+        raise ValueError(f"the stored map has {len(before)} slots, not {slots}")
     shard_of = rebalance(before, found["bytes"].to_numpy(float), shards)
-    save_map(rows.sparkSession, map_folder, 0, before)
-    save_map(rows.sparkSession, map_folder, 1, shard_of)
+    if (shard_of != before).any():
+        save_map(spark, map_folder, shard_of)
     placed = found.reset_index().assign(shard=shard_of)
     placed["start"] = placed.groupby("shard")["n"].cumsum() - placed["n"]
-    placed = placed[["virtual_slot", "shard", "start"]].astype({"virtual_slot": "int32", "shard": "int32", "start": "int64"})
-    within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*keys))
-    numbered = slotted.withColumn("place", within).join(F.broadcast(rows.sparkSession.createDataFrame(placed)), "virtual_slot")
-    return numbered.withColumn("place", F.col("start") + F.col("place") - 1).drop("start")
+    placed = placed[["slot", "shard", "start"]].astype({"slot": "int32", "shard": "int32", "start": "int64"})
+    within = F.row_number().over(Window.partitionBy(slot).orderBy(*keys))
+    numbered = slotted.withColumn(place, within).join(F.broadcast(spark.createDataFrame(placed).toDF(slot, shard, start)), slot)
+    return numbered.select(*rows.columns, slot, shard, (F.col(start) + F.col(place) - 1).alias(place))

@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tessera.llm.sharding import first_map, load_map, rebalance, shard_rows
+from tessera.llm.sharding import first_map, latest_version, load_map, rebalance, shard_rows
 
 
 def test_rebalancing_moves_few_slots():
@@ -34,6 +35,29 @@ def test_shards_are_even_and_places_gapless(spark, scratch):
     assert (load_map(spark, scratch, 0) == first_map(8)).all()
 
 
+def test_stored_map_is_edited(spark, scratch):
+    table = spark.createDataFrame([(i, 50 + i * 37 % 1000) for i in range(2000)], "doc_id long, size long")
+    first = shard_rows(table, "size", ["doc_id"], 8, scratch).toPandas().set_index("doc_id")["shard"]
+    assert latest_version(spark, scratch) == 1
+    again = shard_rows(table, "size", ["doc_id"], 8, scratch).toPandas().set_index("doc_id")["shard"]
+    assert latest_version(spark, scratch) == 1 and (first == again[first.index]).all()
+    more = table.union(spark.createDataFrame([(i, 700) for i in range(2000, 2200)], table.schema))
+    moved = shard_rows(more, "size", ["doc_id"], 8, scratch).toPandas().set_index("doc_id")["shard"]
+    assert latest_version(spark, scratch) == 2 and (first != moved[first.index]).mean() < 0.1
+    fewer = shard_rows(more, "size", ["doc_id"], 5, scratch).toPandas()
+    load = fewer.groupby("shard")["size"].sum()
+    assert len(load) == 5 and load.max() - load.min() < 0.01 * load.mean()
+    with pytest.raises(ValueError, match="slots"):
+        shard_rows(more, "size", ["doc_id"], 5, scratch, slots=16)
+
+
+def test_columns_with_the_names_of_new_ones_stay(spark, scratch):
+    table = spark.createDataFrame([(i, 10, -1, -2, -3, "x") for i in range(50)], "doc_id long, size long, shard int, Place int, start int, virtual_slot string")
+    found = shard_rows(table, "size", ["doc_id"], 4, scratch)
+    assert found.columns == [*table.columns, "virtual_slot_", "shard_", "place_"]
+    assert {tuple(r)[2:6] for r in found.collect()} == {(-1, -2, -3, "x")}
+
+
 def test_empty_table(spark, scratch):
     assert shard_rows(spark.createDataFrame([], "doc_id long, size long"), "size", ["doc_id"], 8, scratch).count() == 0
 
