@@ -38,16 +38,20 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Repeat or leave out documents so that sources meet their target weights."""
     rows, row_id = with_row_ids(docs, "numbered")
     sized = stage(rows.select(F.col(row_id).alias("unit"), "source", mixing.word_count("text").alias("size")), "document-words")
-    repeats = stage(mixing.mix_sources(sized).where("repeats > 0").select(F.col("unit").alias(row_id), F.sequence(F.lit(1), F.col("repeats").cast("int")).alias("taken")), "repeats")
-    return rows.join(broadcast_if_small(repeats.withColumnRenamed("taken", f"{row_id}s"), SMALL), row_id).withColumn(f"{row_id}s", F.explode(f"{row_id}s")).select(docs.columns)
+    copies = fresh_name(rows, "copies")
+    repeats = stage(mixing.mix_sources(sized).where("repeats > 0").select(F.col("unit").alias(row_id), F.sequence(F.lit(1), F.col("repeats").cast("int")).alias(copies)), "repeats")
+    return rows.join(broadcast_if_small(repeats, SMALL), row_id).withColumn(copies, F.explode(copies)).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents in shards of nearly equal bytes: all their columns, with ``shard`` and the ``place`` within it."""
+    """Place the documents in shards of nearly equal bytes: all their columns, with ``shard`` and the ``place`` within it.
+
+    If documents have a column of such a name, it stays and the new one's name gets an underscore.
+    """
     size, checksum = fresh_name(docs, "size"), fresh_name(docs, "text_crc32")
     sized = docs.withColumns(queries.text_measures(size, checksum))
     placed = sharding.shard_rows(sized, size, ["doc_id", checksum], queries.SHARDS, new_folder(spark, "slot-map"))
-    return placed.select(*docs.columns, "shard", "place")
+    return placed.select(*docs.columns, *placed.columns[-2:])
 
 
 STAGES = [
