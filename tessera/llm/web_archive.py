@@ -1,9 +1,10 @@
 """Web archives packaged as ZIP files, written and read in parallel.
 
-Each archive holds two stored (uncompressed) members: WARC records, each
-compressed on its own, and an index with one line per record.  Readers parse the ZIP's central
-directory, with its ZIP64 fields, to find where these members lie, read the
-index, and then read only the bytes of the records they want.  Nothing is extracted.
+A package holds stored (uncompressed) members: archives of WARC records, each
+compressed on its own, under ``archive/``, and indexes with one line per record under ``indexes/``.  Readers parse the
+ZIP's central directory, with its ZIP64 fields, to find where these members lie, read the
+indexes, and then read only the bytes of the records they want.  Nothing is extracted.  Packages
+that other tools wrote are read in the same way.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import stage
 
 RECORDS, INDEX = "archive/records.warc.gz", "indexes/index.cdxj"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 #: An archive is closed once it holds so many bytes of compressed records.
 ARCHIVE_BYTES = 64 << 20
 #: Neighbouring records are read together up to so many bytes.
@@ -115,22 +118,38 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    """Header fields by lower-case name."""
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _page_number(uri: str | None) -> int | None:
+    return int(uri[len(PAGE_ID) + 1 : -1]) if uri and uri.startswith(f"<{PAGE_ID}") else None
 
 
 def parse_record(raw: bytes) -> dict:
-    """Page, type, target, payload and digest of one WARC record; the digest of a response is checked."""
+    """Page, type, target, payload and digest of one WARC record; a SHA-1 digest of the payload is checked.
+
+    The page is null if another tool wrote the record.  The payload of an HTTP message is its body as
+    stored; other records (``resource``, ``metadata``) are payload as a whole.  A revisit has no payload, and
+    its size is what its HTTP header says, if there is one.
+    """
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields = _fields(head)
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    response = fields["WARC-Type"] == "response"
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if response and payload_digest(payload) != digest:
-        raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest")
-    number = lambda name: int(fields[name][len(PAGE_ID) + 1 : -1]) if fields.get(name, "").startswith(f"<{PAGE_ID}") else None
+    block = rest[: int(fields["content-length"])]
+    http, payload = {}, block
+    if fields.get("content-type", "").startswith("application/http"):
+        http_head, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(http_head)
+    revisit, stated = fields["warc-type"] == "revisit", fields.get("warc-payload-digest", "")
+    digest = stated.removeprefix("sha1:") if revisit else payload_digest(payload)
+    # Tools disagree on whether the digest of a body sent in chunks covers the chunks' marks.
+    if stated.startswith("sha1:") and "transfer-encoding" not in http and stated[5:].upper() != digest.upper():
+        raise ValueError(f"payload of {fields.get('warc-record-id')} does not match its digest")
+    size = int(http["content-length"]) if revisit and "content-length" in http else None if revisit else len(payload)
     return {
-        "page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-        "payload_bytes": int(_fields(http)["Content-Length"]), "payload_digest": digest, "payload": payload if response else None,
+        "page_id": _page_number(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"], "refers_to": _page_number(fields.get("warc-refers-to")),
+        "payload_bytes": size, "payload_digest": digest or None, "payload": None if revisit else payload,
     }
 
 
@@ -151,7 +170,7 @@ def _write(folder: str):
                 for row in rows:
                     packed = gzip.compress(record_bytes(**row), 4, mtime=0)
                     records.write(packed)
-                    index.append(json.dumps({"page": row["page_id"], "offset": written, "length": len(packed)}))
+                    index.append(json.dumps({"page": row["page_id"], "filename": RECORDS.removeprefix(ARCHIVES), "offset": written, "length": len(packed)}))
                     written += len(packed)
                     if written >= ARCHIVE_BYTES:
                         break
@@ -186,27 +205,55 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0, id_col
     return stage(joined.mapInArrow(_write(folder), "path string, records long, bytes long"), "archives")
 
 
+def indexed_records(file: BinaryIO, members: dict[str, Member]) -> list[tuple[str, int, int]]:
+    """``(member, offset, length)`` of every record that the package's indexes list, in the order of the bytes.
+
+    An index line ends with a JSON object; what stands before it (a sort key, a time) is not needed.  Lines
+    that start with ``!`` describe the index itself.  A line may leave out its archive member if there is only one.
+    """
+    archives = [name for name in members if name.startswith(ARCHIVES) and not name.endswith("/")]
+    found = set()
+    for member in members.values():
+        if not member.name.startswith(INDEXES) or not member.name.endswith(INDEX_ENDINGS):
+            continue
+        file.seek(member_start(file, member))
+        raw = file.read(member.size)
+        for line in (gzip.decompress(raw) if member.name.endswith(".gz") else raw).splitlines():
+            if not line.strip() or line.startswith(b"!"):
+                continue
+            entry = json.loads(line[max(0, line.find(b"{")) :])
+            name = entry.get("filename") or (archives[0] if len(archives) == 1 else "")
+            name = name if name in members else ARCHIVES + name
+            if name not in members:
+                raise ValueError(f"{member.name} lists a record of {name}, which the package lacks")
+            found.add((name, int(entry["offset"]), int(entry["length"])))
+    return sorted(found)
+
+
+def _record(raw: bytes) -> dict:
+    return parse_record(gzip.decompress(raw) if raw.startswith(b"\x1f\x8b") else raw)
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (x for batch in batches for x in batch.column(0).to_pylist()):
         store, inner = fs.FileSystem.from_uri(path)
         with store.open_input_file(inner) as file:
             members = zip_members(file, file.size())
-            start = member_start(file, members[INDEX])
-            file.seek(start)
-            entries = [json.loads(x) for x in file.read(members[INDEX].size).splitlines()]
-            start = member_start(file, members[RECORDS])
-            while entries:
-                taken = 1
-                while taken < len(entries) and entries[taken]["offset"] + entries[taken]["length"] - entries[0]["offset"] <= RANGE_BYTES:
-                    taken += 1
-                first = entries[0]["offset"]
-                file.seek(start + first)
-                block = file.read(entries[taken - 1]["offset"] + entries[taken - 1]["length"] - first)
-                records = [parse_record(gzip.decompress(block[x["offset"] - first : x["offset"] - first + x["length"]])) for x in entries[:taken]]
+            entries = indexed_records(file, members)
+            starts = {name: member_start(file, members[name]) for name in {name for name, _, _ in entries}}
+            at = 0
+            while at < len(entries):
+                name, first, length = entries[at]
+                last = at + 1
+                while last < len(entries) and entries[last][0] == name and entries[last][1] + entries[last][2] - first <= RANGE_BYTES:
+                    last += 1
+                file.seek(starts[name] + first)
+                block = file.read(max(offset + length for _, offset, length in entries[at:last]) - first)
+                records = [_record(block[offset - first : offset - first + length]) for _, offset, length in entries[at:last]]
                 yield pa.RecordBatch.from_pylist(records, schema=RECORD_ARROW)
-                entries = entries[taken:]
+                at = last
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """All records of the archives whose URIs are in column ``path``; the payload of a revisit is null."""
+    """All indexed records of the packages whose URIs are in column ``path``; the payload of a revisit is null."""
     return archives.select("path").repartition(max(1, archives.count())).mapInArrow(_read, RECORD_SCHEMA)

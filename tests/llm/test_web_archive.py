@@ -1,6 +1,8 @@
 import base64
+import gzip
 import hashlib
 import io
+import json
 import os
 import zipfile
 
@@ -67,3 +69,36 @@ def test_small_payloads_are_written_whole(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert read_archives(write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{scratch}")).count() == 0
+
+
+def foreign_record(kind, uri, block, content_type="application/http; msgtype=response", **fields):
+    more = "".join(f"{k.replace('_', '-')}:{v}\r\n" for k, v in fields.items())
+    return f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{uri}>\r\nWARC-Target-URI: {uri}\r\nContent-Type: {content_type}\r\n{more}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_packages_of_other_tools(spark, scratch):
+    """Two archives, two indexes (one compressed), other member names and records without the fields that this writer adds."""
+    body = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    first = [gzip.compress(foreign_record("warcinfo", "info", b"software: x", "application/warc-fields")), gzip.compress(foreign_record("response", "http://a", body + b"hello", WARC_Payload_Digest=f"sha1:{digest}"))]
+    second = [foreign_record("resource", "http://b", b"\r\n\r\nplain", "text/plain"), foreign_record("revisit", "http://c", body, WARC_Payload_Digest=f"sha1:{digest}"),
+              foreign_record("response", "http://d", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nhello\r\n0\r\n\r\n", WARC_Payload_Digest=f"sha1:{digest}")]
+    line = lambda name, records, i: f"com,a)/ 2024 " + json.dumps({"offset": str(sum(map(len, records[:i]))), "length": str(len(records[i])), "filename": name})
+    with zipfile.ZipFile(f"{scratch}/other.wacz", "w") as package:
+        package.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        package.writestr("archive/a.warc.gz", b"".join(first))
+        package.writestr("archive/b.warc", b"".join(second))
+        package.writestr("indexes/a.cdxj", "!meta {}\n" + line("a.warc.gz", first, 1))
+        package.writestr("indexes/b.cdx.gz", gzip.compress("\n".join(line("archive/b.warc", second, i) for i in range(3)).encode()))
+        package.writestr("indexes/b.idx", "not read")
+    found = read_archives(spark.createDataFrame([(f"file://{scratch}/other.wacz",)], "path string")).collect()
+    assert {r["url"]: (r["page_id"], r["record_type"], r["payload_bytes"], r["payload"] and bytes(r["payload"])) for r in found} == {
+        "http://a": (None, "response", 5, b"hello"), "http://b": (None, "resource", 9, b"\r\n\r\nplain"),
+        "http://c": (None, "revisit", None, None), "http://d": (None, "response", 15, b"5\r\nhello\r\n0\r\n\r\n"),
+    }
+    assert {r["payload_digest"] for r in found if r["url"] in ("http://a", "http://c")} == {digest}
+
+
+def test_damaged_payloads_are_found():
+    with pytest.raises(ValueError, match="digest"):
+        web_archive.parse_record(foreign_record("response", "http://a", b"HTTP/1.1 200 OK\r\n\r\nhellO", WARC_Payload_Digest="sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()).decode()))
