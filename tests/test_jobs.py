@@ -142,3 +142,14 @@ def test_minibatch_job_saves_a_model_for_raw_rows(spark, small, scratch):
     raw = score_one_logit(txn_reports.distinct_txn(spark, small), terms, fraud.FEATURES).select("txn_id", F.col("fraud_probability").alias("p"))
     gap = run.predictions.join(raw, "txn_id").agg(F.max(F.abs(F.col("p") - F.col("fraud_probability"))), F.count("*")).first()
     assert gap[0] < 1e-9 and gap[1] == run.predictions.count()
+
+
+def test_each_mini_batch_becomes_one_block():
+    import numpy as np
+    import pyarrow as pa
+
+    from tessera.operators.learners import _whole_batches
+
+    rows = [pa.record_batch({"batch": b, "x": x, "y": y}) for b, x, y in (([0, 0, 2], [1.0, 2.0, 3.0], [0.0, 1.0, 0.0]), ([2, 2], [4.0, 5.0], [1.0, 1.0]), ([5], [6.0], [0.0]))]
+    blocks = [np.frombuffer(b.column(0)[0].as_py()).reshape(-1, 2).tolist() for b in _whole_batches(iter(rows))]
+    assert blocks == [[[1.0, 0.0], [2.0, 1.0]], [[3.0, 0.0], [4.0, 1.0], [5.0, 1.0]], [[6.0, 0.0]]]
