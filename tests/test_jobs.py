@@ -153,3 +153,29 @@ def test_each_mini_batch_becomes_one_block():
     rows = [pa.record_batch({"batch": b, "x": x, "y": y}) for b, x, y in (([0, 0, 2], [1.0, 2.0, 3.0], [0.0, 1.0, 0.0]), ([2, 2], [4.0, 5.0], [1.0, 1.0]), ([5], [6.0], [0.0]))]
     blocks = [np.frombuffer(b.column(0)[0].as_py()).reshape(-1, 2).tolist() for b in _whole_batches(iter(rows))]
     assert blocks == [[[1.0, 0.0], [2.0, 1.0]], [[3.0, 0.0], [4.0, 1.0], [5.0, 1.0]], [[6.0, 0.0]]]
+
+
+def test_epoch_losses_equal_a_plain_calculation(spark):
+    import numpy as np
+
+    from tessera.operators.learners import train_logit_adam
+    from tessera.operators.sampling import batch_columns
+
+    df = spark.range(900).select("id", F.sin("id").alias("a"), (F.col("id") % 7 / 7).alias("b"), (F.col("id") % 5 == 0).cast("int").alias("Class"))
+    train = batch_columns(df, "id", 900, epochs=2, batch_size=64).cache()
+    found = train_logit_adam(spark, train, ["a", "b"], "Class", 4.0, epochs=2, rows_per_task=200)
+    rows = train.toPandas()
+    w, m, v, t, expected = np.zeros(3), np.zeros(3), np.zeros(3), 0, []
+    for epoch in (1, 2):
+        losses = []
+        for _, own in rows.groupby(f"batch_{epoch}"):
+            x, y = np.column_stack([np.ones(len(own)), own.a, own.b]), own.Class.to_numpy()
+            z, t = x @ w, t + 1
+            losses.append(np.mean(4.0 * y * np.log1p(np.exp(-z)) + (1 - y) * np.log1p(np.exp(z))))
+            slope = x.T @ ((1 - y) / (1 + np.exp(-z)) - 4.0 * y / (1 + np.exp(z))) / len(own)
+            m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
+            w = w - 0.001 * m / (1 - 0.9**t) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+        expected.append((epoch, len(losses), pytest.approx(np.mean(losses), rel=1e-10)))
+    assert found.epochs == expected
+    assert list(found.terms.values()) == pytest.approx(w.tolist(), rel=1e-9)
+    train.unpersist()
