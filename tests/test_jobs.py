@@ -179,3 +179,15 @@ def test_epoch_losses_equal_a_plain_calculation(spark):
     assert found.epochs == expected
     assert list(found.terms.values()) == pytest.approx(w.tolist(), rel=1e-9)
     train.unpersist()
+
+
+def test_rows_are_packed_once_for_all_epochs():
+    import numpy as np
+    import pyarrow as pa
+
+    from tessera.operators.learners import _pack_rows, _whole_batches
+
+    rows = pa.record_batch({"batch": pa.array([0, 0, 3], pa.int32()), "x": [1.0, 2.0, 3.0], "y": [0.0, 1.0, 0.0]})
+    packed = next(_pack_rows(1)(iter([rows])))
+    assert packed.schema.names == ["batch", "row"]
+    assert [np.frombuffer(b.column(0)[0].as_py()).tolist() for b in _whole_batches(iter([packed]))] == [[1.0, 0.0, 2.0, 1.0], [3.0, 0.0]]
