@@ -181,6 +181,20 @@ def test_epoch_losses_equal_a_plain_calculation(spark):
     train.unpersist()
 
 
+def test_comparison_removes_repeated_rows_once(spark, small, monkeypatch):
+    from tessera.operators import trips as recipes
+    from tessera.plans import compare, trips
+
+    calls = []
+    count = lambda name, made: lambda *args: calls.append((name, len(args))) or made(*args)
+    monkeypatch.setattr(fraud, "distinct_txn", count("txn", fraud.distinct_txn))
+    monkeypatch.setattr(trips, "distinct_trips", count("trips", trips.distinct_trips))
+    monkeypatch.setattr(recipes, "distinct_trips", count("recipe", recipes.distinct_trips))
+    assert compare.compare_models(spark, small).count() == 6
+    # The flag dictionary alone looks at ids and flags again.
+    assert calls == [("txn", 2), ("trips", 1 + len(recipes.RECIPE_COLUMNS)), ("recipe", 2)]
+
+
 def test_rows_are_packed_once_for_all_epochs():
     import numpy as np
     import pyarrow as pa
